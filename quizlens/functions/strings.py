@@ -44,14 +44,16 @@ def tokens(col: Column) -> Column:
     return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
 
 
-def format_double(col: Column) -> Column:
-    """Render a double so that reading the text back gives the same double.
+# Enough fraction digits for the smallest double; the shortest digits that read
+# back to the same double are printed, without exponent or grouping.
+_PLAIN = "0." + "#" * 340
 
-    Spark's cast to string writes the shortest text that round-trips.
-    """
-    return col.cast("string")
+
+def format_double(col: Column) -> Column:
+    """Render a double in plain decimal so that reading it back gives the same double."""
+    return F.call_function("format_number", col, F.lit(_PLAIN))
 
 
 def format_rounded(col: Column, decimals: int = 8) -> Column:
     """Render a double with at most `decimals` decimals and no exponent or grouping."""
-    return F.format_number(col, "0." + "#" * decimals)
+    return F.call_function("format_number", col, F.lit("0." + "#" * decimals))

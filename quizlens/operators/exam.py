@@ -150,14 +150,25 @@ def extract_content(pieces: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
+def topics_by_qid(topics: DataFrame) -> DataFrame:
+    """(qid, topic): one topic per question keyed by the id in plain decimal text.
+
+    Grouping by the text key (the decimal form of an int is unique) leaves the
+    result hash-partitioned like the mistake counts, so the report join needs
+    no further exchange.
+    """
+    return topics.groupBy(F.col("id").cast("string").alias("qid")).agg(F.max("topic").alias("topic"))
+
+
 def mistake_report(counts: DataFrame, topics: DataFrame) -> DataFrame:
     """(qid, mistakes, topic): full outer join of mistake counts and topics.
 
-    The question id is matched as text against the banked id written in plain
-    decimal, so '01' or ' 1' never match question 1. Both inputs hold one row
-    per key, so the join never multiplies rows.
+    `topics` is either question_topics (id, topic) or topics_by_qid (qid,
+    topic). The question id is matched as text against the banked id written
+    in plain decimal, so '01' or ' 1' never match question 1. Both inputs hold
+    one row per key, so the join never multiplies rows.
     """
-    banked = topics.select(F.col("id").cast("string").alias("qid"), "topic")
+    banked = topics if "qid" in topics.columns else topics.select(F.col("id").cast("string").alias("qid"), "topic")
     return counts.join(banked, "qid", "full").select("qid", "mistakes", "topic")
 
 

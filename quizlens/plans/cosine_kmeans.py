@@ -33,9 +33,16 @@ class PreparedVectors:
 
 
 def prepare_vectors(long: DataFrame, doc_col: str = "doc_id", key_col: str = "term_id") -> PreparedVectors:
-    """Partition long-form vectors by document and keep them with their norms."""
+    """Partition long-form vectors by document and keep them with their norms.
+
+    Both are materialized at once, so the plans of every pass see their hash
+    partitioning on the document and need no further exchange of the vectors.
+    Kept blocks lost with an executor are recomputed from the source.
+    """
     by_doc = long.select(doc_col, key_col, "weight").repartition(doc_col).persist(StorageLevel.MEMORY_AND_DISK)
+    by_doc.count()
     norms = vector_norms(by_doc, doc_col).persist(StorageLevel.MEMORY_AND_DISK)
+    norms.count()
     return PreparedVectors(by_doc, norms, doc_col, key_col)
 
 

@@ -129,7 +129,8 @@ def mistake_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the association job renders them.
     """
     out = run_folder(spark, "mistake_report")
-    report = exam.mistake_report(_counts(spark, data_dir), _topics(spark, data_dir))
+    accepted = exam.extract_topics(bank_pieces(spark, data_dir))
+    report = exam.mistake_report(_counts(spark, data_dir), exam.topics_by_qid(accepted))
     stored = text.save_table(report, f"{out}/mistake_report.parquet")
     text.write_pairs(exam.report_joined(stored), f"{out}/associated", "qid", "joined")
     return stored
@@ -168,7 +169,8 @@ def topic_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_mistake_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, the number of missed questions and their total mistakes."""
-    report = exam.mistake_report(_counts(spark, data_dir), _topics(spark, data_dir))
+    accepted = exam.extract_topics(bank_pieces(spark, data_dir))
+    report = exam.mistake_report(_counts(spark, data_dir), exam.topics_by_qid(accepted))
     return exam.topic_mistake_totals(report)
 
 

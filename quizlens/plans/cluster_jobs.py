@@ -115,6 +115,7 @@ def fit_cosine_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, fit = _fit(spark, data_dir, out)
     final = fit.centroids.select("cluster_id", "term_id", "weight", F.lit(fit.passes).alias("passes"))
     stored = text.save_table(final, f"{out}/final_centroids", "overwrite")
+    text.write_pairs(text_jobs.export_centroids(stored), f"{out}/final_centroids_text", "key", "value", "overwrite")
     vectors.release()
     return stored
 
@@ -136,6 +137,15 @@ def cluster_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels
 
 
+def cluster_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(cluster_id, documents): members of each fitted cosine cluster, to spot empty or dominant ones."""
+    out = run_folder(spark, "cluster_sizes")
+    vectors, fit = _fit(spark, data_dir, out)
+    labels = text.save_table(assign(vectors, fit.centroids), f"{out}/labels", "overwrite")
+    vectors.release()
+    return labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("documents"))
+
+
 def cluster_texts(spark: SparkSession, lines: DataFrame, out: str, k: int = K, seed: int = SEED,
                   max_passes: int = MAX_PASSES) -> DataFrame:
     """(doc_id, cluster_id) for every document with a token, from raw text lines.

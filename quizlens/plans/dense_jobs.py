@@ -172,3 +172,9 @@ def export_dense_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = dense.centres_frame(spark, fit.center)
     text.write_lines(dense.centre_fields(frame), f"{out}/centres", ["cluster_id", "coords"], mode="overwrite")
     return dense.centre_lines(frame)
+
+
+def rejected_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(point_id, line, reason) of the point lines that are not clean points."""
+    lines, start, _ = _inputs(spark, data_dir)
+    return dense.rejected_points(lines, len(start[0][1]))

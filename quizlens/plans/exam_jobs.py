@@ -184,3 +184,8 @@ def write_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "write_pairs")
     text.write_pairs(_counts(spark, data_dir), f"{out}/pairs", "qid", "mistakes")
     return text.read_lines(spark, f"{out}/pairs")
+
+
+def topic_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(topic, qid): the topic index in long form, one row per banked question."""
+    return exam.topic_members(_topics(spark, data_dir))

@@ -151,3 +151,8 @@ def write_vector_table(rows: DataFrame, path: str) -> DataFrame:
 def export_centroids(centroids_long: DataFrame) -> DataFrame:
     """(key, value) centroid text: weights with at most 8 decimals, no exponent."""
     return sparse.export_vectors(sparse.to_map(centroids_long, "cluster_id"), "cluster_id", format_rounded)
+
+
+def rejected_term_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(entry, raw_weight, reason) of the stored weight rows that cannot be used."""
+    return sparse.rejected_term_weights(weights(spark, data_dir))

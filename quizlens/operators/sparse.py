@@ -121,11 +121,11 @@ def to_long(vectors: DataFrame, id_col: str = "doc_id", key_col: str = "term_id"
 def build_doc_vectors(encoded: DataFrame) -> DataFrame:
     """(doc_id, vector): each document's encoded weights as one sparse map.
 
-    Rows are shuffled once, by document; summing repeated term ids and
-    gathering the map then happen inside each partition.
+    Repeated term ids are summed map-side per (document, term) first, so a
+    document with very many rows is spread over many tasks; only the summed
+    entries, at most one per dictionary term, are gathered per document.
     """
-    by_doc = encoded.repartition("doc_id")
-    return to_map(sum_entries(by_doc))
+    return to_map(sum_entries(encoded))
 
 
 def vector_norms(long: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -170,7 +170,7 @@ def import_sparse_vectors(pairs: DataFrame) -> DataFrame:
         parse_decimal(F.split_part(F.col("p"), F.lit(":"), F.lit(2))).alias("weight"),
     )
     # A readable row whose text holds no entry gives the empty vector.
-    return to_map(sum_entries(entries.repartition("doc_id")))
+    return to_map(sum_entries(entries))
 
 
 def rejected_vector_text(pairs: DataFrame) -> DataFrame:

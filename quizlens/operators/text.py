@@ -43,12 +43,15 @@ def approx_vocabulary_size(lines: DataFrame, text_col: str = "value", rsd: float
 def term_counts(lines: DataFrame, text_col: str = "value", doc_col: str = "doc_id") -> DataFrame:
     """(doc_id, term, count, doc_tokens): occurrences of each term per document.
 
-    Lines are shuffled once, by document; counting per (document, term) and the
-    document length then run without another exchange.
+    Counts are combined map-side per (document, term), so even a document
+    holding a large share of the text is spread over many tasks. Document
+    lengths come from those counts; joining them back is left to adaptive
+    execution, which broadcasts them when small and splits a dominant document.
     """
     words = lines.select(doc_col, F.explode(token_array(F.col(text_col))).alias("term"))
-    counted = words.repartition(doc_col).groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("count"))
-    return counted.withColumn("doc_tokens", F.sum("count").over(Window.partitionBy(doc_col)))
+    counted = words.groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("count"))
+    lengths = counted.groupBy(doc_col).agg(F.sum("count").alias("doc_tokens"))
+    return counted.join(lengths, doc_col)
 
 
 def tf_idf_from_counts(counts: DataFrame, n_docs: int, doc_col: str = "doc_id") -> DataFrame:

@@ -64,7 +64,7 @@ def vectorize_documents(spark: SparkSession, data_dir: str, out: str, k: int = K
     checked.where(F.col("reason").isNotNull()).select("entry", "raw_weight", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected_weights")
     sparse.unknown_terms(parsed, table).write.mode("overwrite").parquet(f"{out}/unknown_terms")
-    long = sparse.sum_entries(sparse.encode_terms(parsed, table, size).repartition("doc_id"))
+    long = sparse.sum_entries(sparse.encode_terms(parsed, table, size))
     vectors = text.save_table(sparse.to_map(long), f"{out}/doc_vectors", "overwrite")
     numbered = cosine.number_seeds(spark, seed_ids, vectors)
     seeds = vectors.join(F.broadcast(numbered), "doc_id").select("cluster_id", "doc_id", "vector")

@@ -67,7 +67,7 @@ def encoded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, term_id, weight) long-form document vectors, repeated entries summed."""
     table, size = dictionary(spark, data_dir)
     encoded = sparse.encode_terms(sparse.parse_term_weights(weights(spark, data_dir)), table, size)
-    return sparse.sum_entries(encoded.repartition("doc_id"))
+    return sparse.sum_entries(encoded)
 
 
 def doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,5 +126,12 @@ def changed_centroids(old: DataFrame, new: DataFrame, key_col: str = "term_id")
 
 
 def centroids_equal(old: DataFrame, new: DataFrame, key_col: str = "term_id") -> bool:
-    """True when both centroid sets hold exactly the same rows."""
-    return changed_centroids(old, new, key_col).isEmpty()
+    """True when both centroid sets hold exactly the same rows.
+
+    Centroid sets hold one row per (cluster_id, key), so one full outer join on
+    that key finds every difference; only whether one exists reaches the driver.
+    """
+    keys = ["cluster_id", key_col]
+    both = old.select(*keys, F.col("weight").alias("_old")).join(
+        new.select(*keys, F.col("weight").alias("_new")), keys, "full")
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).isEmpty()

@@ -9,6 +9,7 @@ dictionary itself.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +59,21 @@ def vectorize_documents(spark: SparkSession, data_dir: str, out: str, k: int = K
     """
     table, size = text_jobs.dictionary(spark, data_dir)
     checked = sparse.check_term_weights(text_jobs.weights(spark, data_dir))
-    parsed = checked.where(F.col("reason").isNull()).select("doc_id", "term", "weight")
+    # Kept for the four uses below; raw text stays only on unusable rows.
+    slim = checked.select(
+        "doc_id", "term", "weight", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("entry")).alias("entry"),
+        F.when(F.col("reason").isNotNull(), F.col("raw_weight")).alias("raw_weight"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = slim.where(F.col("reason").isNull()).select("doc_id", "term", "weight")
     seed_ids = cosine.sample_seed_ids(sparse.distinct_doc_ids(parsed), k, seed)
 
-    checked.where(F.col("reason").isNotNull()).select("entry", "raw_weight", "reason") \
+    slim.where(F.col("reason").isNotNull()).select("entry", "raw_weight", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected_weights")
     sparse.unknown_terms(parsed, table).write.mode("overwrite").parquet(f"{out}/unknown_terms")
     long = sparse.sum_entries(sparse.encode_terms(parsed, table, size))
     vectors = text.save_table(sparse.to_map(long), f"{out}/doc_vectors", "overwrite")
+    slim.unpersist()
     numbered = cosine.number_seeds(spark, seed_ids, vectors)
     seeds = vectors.join(F.broadcast(numbered), "doc_id").select("cluster_id", "doc_id", "vector")
     seeds.write.mode("overwrite").parquet(f"{out}/initial_centroids")

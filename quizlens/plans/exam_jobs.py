@@ -8,6 +8,7 @@ read back, so returning it does not recompute the plan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -47,13 +48,25 @@ def _stored_counts(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return text.save_table(_counts(spark, data_dir), f"{out}/count_mistakes.parquet")
 
 
+def _checked_pieces(spark: SparkSession, data_dir: str, required: tuple[str, ...]) -> DataFrame:
+    """Checked bank pieces kept for two uses (rejects and results); the raw
+    record text is kept only on rejected pieces, so the copy stays small."""
+    checked = exam.check_questions(bank_pieces(spark, data_dir), required)
+    slim = checked.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+    return slim.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _write_rejects(checked: DataFrame, path: str) -> None:
+    checked.where(F.col("reason").isNotNull()).select("line_no", "piece_no", "record", "reason").write.parquet(path)
+
+
 def _stored_topics(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    pieces = bank_pieces(spark, data_dir)
-    checked = text.save_table(exam.check_questions(pieces, ("id", "topic")), f"{out}/checked_pieces.parquet")
-    checked.where(F.col("reason").isNotNull()).select("line_no", "piece_no", "record", "reason") \
-        .write.parquet(f"{out}/rejected_questions.parquet")
+    checked = _checked_pieces(spark, data_dir, ("id", "topic"))
+    _write_rejects(checked, f"{out}/rejected_questions.parquet")
     accepted = checked.where(F.col("reason").isNull()).select("id", "topic")
-    return text.save_table(exam.question_topics(accepted), f"{out}/question_topics.parquet")
+    topics = text.save_table(exam.question_topics(accepted), f"{out}/question_topics.parquet")
+    checked.unpersist()
+    return topics
 
 
 # ---------------------------------------------------------------- jobs
@@ -112,13 +125,12 @@ def question_content_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines; rejected records are stored beside it with their reason.
     """
     out = run_folder(spark, "question_content")
-    checked = text.save_table(
-        exam.check_questions(bank_pieces(spark, data_dir), ("id", "content")), f"{out}/checked_pieces.parquet"
-    )
-    checked.where(F.col("reason").isNotNull()).select("line_no", "piece_no", "record", "reason") \
-        .write.parquet(f"{out}/rejected_questions.parquet")
-    return text.save_table(checked.where(F.col("reason").isNull()).select("id", "content"),
-                           f"{out}/question_content.parquet")
+    checked = _checked_pieces(spark, data_dir, ("id", "content"))
+    _write_rejects(checked, f"{out}/rejected_questions.parquet")
+    content = text.save_table(checked.where(F.col("reason").isNull()).select("id", "content"),
+                              f"{out}/question_content.parquet")
+    checked.unpersist()
+    return content
 
 
 def mistake_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

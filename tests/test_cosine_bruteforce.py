@@ -91,3 +91,65 @@ def test_cluster_documents_matches_python(spark, data_root):
     assert all(abs(got_centroids[k] - want_centroids[k]) <= 2e-8 for k in want_centroids)
     got = dict(rows_of(cluster_jobs.cluster_documents_job(spark, sf_dir)))
     assert got == want
+
+
+def _fit_python(vectors, seeds, max_passes=6):
+    current = {i: dict(vectors[d]) for i, d in enumerate(seeds)}
+    previous, passes = None, 0
+    while True:
+        new = _update(vectors, _assign(vectors, current))
+        passes += 1
+        previous, current = current, new
+        if passes >= max_passes or (passes >= 2 and previous == current):
+            return current, passes
+
+
+def test_cluster_texts_matches_python(spark, data_root):
+    sf_dir = f"{data_root}/sf0.01"
+    tokens = defaultdict(list)
+    for doc, value in duckdb.sql(f"select doc_id, value from '{sf_dir}/text_lines.parquet'").fetchall():
+        tokens[doc].extend(re.findall(r"[^ \t\n\r\f]+", value))
+    docs = {d: t for d, t in tokens.items() if t}
+    df = defaultdict(int)
+    for t in docs.values():
+        for term in set(t):
+            df[term] += 1
+    ids = {term: i for i, term in enumerate(sorted(df, key=lambda s: s.encode("utf-8")))}
+    n = len(docs)
+    vectors = {}
+    for d, t in docs.items():
+        counts = defaultdict(int)
+        for term in t:
+            counts[term] += 1
+        vectors[d] = {ids[term]: c / len(t) * math.log(n / df[term]) for term, c in counts.items()}
+    seeds = sorted(docs, key=lambda d: (hashlib.md5(f"42:{d}".encode()).hexdigest(), d))[:20]
+    current, _ = _fit_python(vectors, sorted(seeds))
+    want = _assign(vectors, current)
+    got = dict(rows_of(cluster_jobs.cluster_texts_job(spark, sf_dir)))
+    assert got == want
+
+
+def test_assign_term_vectors_matches_python(spark, data_root):
+    sf_dir = f"{data_root}/sf0.01"
+    centroids = defaultdict(lambda: defaultdict(float))
+    for cid, vector in duckdb.sql(f"select cluster_id, vector from '{sf_dir}/term_centroids.parquet'").fetchall():
+        for piece in filter(None, vector.split("/")):
+            if ":" in piece:
+                term, w = piece.rsplit(":", 1)
+                if DECIMAL.fullmatch(w):
+                    centroids[cid][term] += float(w)
+    lines, ids = {}, {}
+    entry = re.compile(r'"([^"]*)":"?([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"?')
+    for line_id, line in duckdb.sql(f"select line_id, line from '{sf_dir}/term_vectors.parquet'").fetchall():
+        if "\t" not in line:
+            continue
+        head, rest = line.split("\t", 1)
+        if not re.fullmatch(r"[+-]?[0-9]+", head) or not -2**31 <= int(head) < 2**31:
+            continue
+        vec = defaultdict(float)
+        for term, w in entry.findall(rest):
+            vec[term] += float(w)
+        lines[line_id], ids[line_id] = dict(vec), int(head)
+    want = _assign(lines, {c: dict(v) for c, v in centroids.items()})
+    got = {line_id: (i, c) for line_id, i, c in rows_of(cluster_jobs.assign_term_vectors_job(spark, sf_dir))}
+    assert got == {line_id: (ids[line_id], c) for line_id, c in want.items()}

@@ -17,9 +17,12 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from quizlens.functions.strings import DECIMAL_PATTERN, INTEGER_PATTERN, format_double
 
-# Centres are embedded in the plan; beyond this many coordinates in total the
-# expression would outgrow code generation, so larger sets are refused.
-MAX_CENTRE_VALUES = 100_000
+# Up to this many centre coordinates in total, distances are unrolled into
+# plain arithmetic that code generation compiles; larger centre sets travel as
+# one array literal and are scanned with higher-order functions instead.
+UNROLL_VALUES = 4096
+# Centres are held by the driver between passes; this bounds that copy.
+MAX_CENTRE_VALUES = 20_000_000
 
 CENTRE_SCHEMA = StructType([
     StructField("cluster_id", IntegerType(), False),
@@ -106,7 +109,7 @@ def collect_centres(centres: DataFrame) -> Centres:
     rows = centres.select("cluster_id", "center").orderBy("cluster_id").limit(MAX_CENTRE_VALUES + 1).collect()
     values = sum(len(r["center"]) for r in rows)
     if values > MAX_CENTRE_VALUES or len(rows) > MAX_CENTRE_VALUES:
-        raise ValueError("too many centre coordinates to embed in one expression")
+        raise ValueError(f"more than {MAX_CENTRE_VALUES} centre coordinates")
     return [(int(r["cluster_id"]), [float(x) for x in r["center"]]) for r in rows]
 
 
@@ -124,13 +127,32 @@ def squared_distance(features: Column, center: Sequence[float]) -> Column:
     return total if total is not None else F.lit(0.0)
 
 
-def nearest_centre(features: Column, centres: Centres) -> Column:
-    """cluster_id of the nearest centre; an exact tie goes to the lowest id."""
+def _nearest(features: Column, centres: Centres) -> Column:
+    """struct(d, id) of the nearest centre: least squared distance, then lowest id."""
     if not centres:
         raise ValueError("no centres")
-    pairs = [F.struct(squared_distance(features, c).alias("d"), F.lit(cid).alias("id")) for cid, c in centres]
-    best = pairs[0] if len(pairs) == 1 else F.least(*pairs)
-    return best["id"]
+    if sum(len(c) for _, c in centres) <= UNROLL_VALUES:
+        pairs = [F.struct(squared_distance(features, c).alias("d"), F.lit(cid).alias("id")) for cid, c in centres]
+        return pairs[0] if len(pairs) == 1 else F.least(*pairs)
+    dim = len(centres[0][1])
+    ids = F.lit([int(cid) for cid, _ in centres])
+    coords = F.lit([float(x) for _, c in centres for x in c])
+
+    def distance(j):
+        return F.aggregate(
+            F.sequence(F.lit(0), F.lit(dim - 1)), F.lit(0.0),
+            lambda acc, i: acc + (F.get(features, i) - F.get(coords, j * dim + i))
+            * (F.get(features, i) - F.get(coords, j * dim + i)),
+        )
+
+    scored = F.transform(F.sequence(F.lit(0), F.lit(len(centres) - 1)),
+                         lambda j: F.struct(distance(j).alias("d"), F.get(ids, j).alias("id")))
+    return F.array_min(scored)
+
+
+def nearest_centre(features: Column, centres: Centres) -> Column:
+    """cluster_id of the nearest centre; an exact tie goes to the lowest id."""
+    return _nearest(features, centres)["id"]
 
 
 def assign_euclidean(points: DataFrame, centres: Centres, keep: Sequence[str] = ("point_id",)) -> DataFrame:
@@ -172,8 +194,7 @@ def shift_between(old: Centres, new: Centres) -> float:
 
 def cluster_cost(points: DataFrame, centres: Centres) -> DataFrame:
     """(cost, points): summed squared distance of every point to its nearest centre."""
-    dist = [F.struct(squared_distance(F.col("features"), c).alias("d"), F.lit(cid).alias("id")) for cid, c in centres]
-    best = dist[0] if len(dist) == 1 else F.least(*dist)
+    best = _nearest(F.col("features"), centres)
     return points.agg(F.coalesce(F.sum(best["d"]), F.lit(0.0)).alias("cost"), F.count(F.lit(1)).alias("points"))
 
 

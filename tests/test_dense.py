@@ -95,3 +95,18 @@ def test_fit_matches_brute_force(spark, data_root, scratch):
     # Resuming on the same folder gives the same result.
     again = fit_dense_kmeans(points, start, f"{scratch}/fit", 0.01, 10)
     assert again.passes == fit.passes and again.center == fit.center
+
+
+def test_many_centres_use_the_array_path_exactly(spark):
+    rng = np.random.default_rng(7)
+    pts = rng.normal(size=(400, 20))
+    cents = rng.normal(size=(300, 20))
+    centres = [(i, [float(x) for x in c]) for i, c in enumerate(cents)]
+    assert sum(len(c) for _, c in centres) > dense.UNROLL_VALUES
+    points = _points(spark, pts.tolist())
+    labels = dict(rows_of(dense.assign_euclidean(points, centres)))
+    got = [labels[i] for i in range(len(pts))]
+    want = (((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)).argmin(axis=1).tolist()
+    assert got == want
+    cost = dense.cluster_cost(points, centres).first()
+    assert cost["cost"] == pytest.approx(((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum())

@@ -10,9 +10,21 @@ from pyspark.sql import functions as F
 from quizlens.sources import files
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one parquet table named `name` from a folder of tables."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one parquet table named `name` from a folder of tables.
+
+    Parquet splits only at row-group boundaries, so a small table stored as one
+    row group scans in one task, and all per-line parsing after it runs there.
+    With `spread`, a scan with fewer partitions than the cluster has cores is
+    dealt round-robin over that many partitions first. A large table already
+    scans in at least that many tasks and is left as it is.
+    """
+    table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if table.rdd.getNumPartitions() < cores:
+            table = table.repartition(cores)
+    return table
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

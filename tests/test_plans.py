@@ -29,8 +29,10 @@ def assert_clean(plan):
 
 def test_mistake_report_shuffles_only_for_its_two_aggregations(spark, data_root):
     sf = f"{data_root}/sf0.001"
-    accepted = exam.extract_topics(exam_jobs.bank_pieces(spark, sf))
-    report = exam.mistake_report(exam.count_mistakes(exam_jobs.log_lines(spark, sf)), exam.topics_by_qid(accepted))
+    bank = text.read_table(spark, sf, "question_bank", spread=False)
+    log = text.read_table(spark, sf, "answer_log", spread=False).select(F.col("line").alias("value"))
+    accepted = exam.extract_topics(exam.split_question_records(bank))
+    report = exam.mistake_report(exam.count_mistakes(log), exam.topics_by_qid(accepted))
     plan = final_part(executed(report))
     assert_clean(plan)
     assert shuffles(plan) == 2
@@ -40,7 +42,8 @@ def test_mistake_report_shuffles_only_for_its_two_aggregations(spark, data_root)
 def test_euclidean_assignment_is_a_projection(spark, data_root):
     sf = f"{data_root}/sf0.001"
     centres = dense.collect_centres(dense.read_dense_centroids(text.read_table(spark, sf, "point_centroids")))
-    labels = dense.assign_euclidean(dense.read_dense_points(text.read_table(spark, sf, "point_lines"), 8), centres)
+    lines = text.read_table(spark, sf, "point_lines", spread=False)
+    labels = dense.assign_euclidean(dense.read_dense_points(lines, 8), centres)
     plan = final_part(executed(labels))
     assert_clean(plan)
     assert "Exchange" not in plan and "Join" not in plan
@@ -60,8 +63,7 @@ def test_cosine_pass_keeps_vectors_in_place(spark, data_root, scratch):
 
 def test_scans_prune_columns_and_push_filters(spark, data_root):
     sf = f"{data_root}/sf0.01"
-    table, size = text_jobs.dictionary(spark, sf)
-    parsed = text_jobs.weights(spark, sf).where(F.col("entry").startswith("a")).select("entry")
+    parsed = text.read_table(spark, sf, "term_weights", spread=False).where(F.col("entry").startswith("a")).select("entry")
     plan = executed(parsed)
     assert "PushedFilters: [IsNotNull(entry), StringStartsWith(entry,a)]" in plan
     assert "ReadSchema: struct<entry:string>" in plan

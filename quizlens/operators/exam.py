@@ -185,6 +185,14 @@ def report_joined(report: DataFrame) -> DataFrame:
     return report.select("qid", F.concat(F.array_join(values, ":"), F.lit(":")).alias("joined"))
 
 
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows ordered by `key` (text keys in binary order, so '10' before '2').
+
+    The sort is range-partitioned, so no task holds more than its range.
+    """
+    return df.orderBy(key)
+
+
 def count_pairs(counts: DataFrame) -> DataFrame:
     """Mistake counts as text pairs (qid, decimal count)."""
     return counts.select(F.col("qid").alias("key"), F.col("mistakes").cast("string").alias("value"))

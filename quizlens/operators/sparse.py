@@ -147,30 +147,31 @@ def export_vectors(vectors: DataFrame, id_col: str = "doc_id", render=format_dou
 _PIECE = r"^[+-]?[0-9]+:" + DECIMAL_PATTERN[1:]
 
 
-def check_vector_text(pairs: DataFrame) -> DataFrame:
+def check_vector_text(pairs: DataFrame, id_col: str = "doc_id", id_type: str = "bigint") -> DataFrame:
     """Vector text rows with their pieces and a `reason` (null when readable)."""
     pieces = F.filter(F.split(F.col("value"), "/", -1), lambda p: p != "")
     bad_piece = F.exists(pieces, lambda p: ~p.rlike(_PIECE))
-    key = parse_integer(F.col("key"), "bigint")
+    key = parse_integer(F.col("key"), id_type)
     reason = (F.when(key.isNull(), F.lit("bad_key"))
               .when(F.col("value").isNull() | bad_piece, F.lit("bad_piece")))
-    return pairs.select(key.alias("doc_id"), "key", "value", pieces.alias("_pieces"), reason.alias("reason"))
+    return pairs.select(key.alias(id_col), "key", "value", pieces.alias("_pieces"), reason.alias("reason"))
 
 
-def import_sparse_vectors(pairs: DataFrame) -> DataFrame:
-    """(doc_id, vector) from 'index:weight/' text; repeated indexes are summed.
+def import_sparse_vectors(pairs: DataFrame, id_col: str = "doc_id", id_type: str = "bigint") -> DataFrame:
+    """(id, vector) from 'index:weight/' text; repeated indexes are summed.
 
     Rows holding a piece that does not read as integer:number are left out
-    (see rejected_vector_text).
+    (see rejected_vector_text). Centroid text reads the same way with
+    id_col='cluster_id' and id_type='int'.
     """
-    good = check_vector_text(pairs).where(F.col("reason").isNull())
-    entries = good.select("doc_id", F.explode_outer("_pieces").alias("p")).select(
-        "doc_id",
+    good = check_vector_text(pairs, id_col, id_type).where(F.col("reason").isNull())
+    entries = good.select(id_col, F.explode_outer("_pieces").alias("p")).select(
+        id_col,
         F.split_part(F.col("p"), F.lit(":"), F.lit(1)).cast("bigint").alias("term_id"),
         parse_decimal(F.split_part(F.col("p"), F.lit(":"), F.lit(2))).alias("weight"),
     )
     # A readable row whose text holds no entry gives the empty vector.
-    return to_map(sum_entries(entries))
+    return to_map(sum_entries(entries, id_col), id_col)
 
 
 def rejected_vector_text(pairs: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ def topic_mistake_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mistake counts ordered by question id as text, as a text export is ordered."""
-    return _counts(spark, data_dir).orderBy("qid")
+    return exam.sort_by_key(_counts(spark, data_dir), "qid")
 
 
 def write_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,17 @@ def publish_mail(mail: DataFrame, queue: str, order_by: str | None = None) -> No
 
 
 def publish_mail_stream(mail: DataFrame, queue: str, checkpoint: str):
-    """Publish a streaming DataFrame of mail records; returns the running query."""
+    """Publish a streaming DataFrame of mail records; returns the running query.
+
+    Each micro-batch is appended like a batch publish, so the queue keeps one
+    layout whoever writes it. A micro-batch replayed after a failure may be
+    published twice (at least once), as with any message broker.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_mail(batch, queue)
+
     return (mail.select(*[F.col(c).cast("string") for c in MAIL_FIELDS])
-            .writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .outputMode("append").start(queue))
+            .writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).start())
 
 
 def read_queue(spark: SparkSession, queue: str) -> DataFrame:

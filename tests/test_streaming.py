@@ -79,3 +79,16 @@ def test_stream_word_count(spark, data_root, scratch):
     inc.stream_word_count(inc.source_stream(spark, landing, lines.schema, max_files_per_trigger=1),
                           table, f"{scratch}/cp")
     assert rows_of(table.read()) == rows_of(word_count(lines))
+
+
+def test_publishing_a_stream_appends_to_the_queue(spark, scratch):
+    source = f"{scratch}/incoming"
+    rows = spark.createDataFrame([("7", " FR", "1,25"), ("8", None, "")], "mailID string, country string, weight string")
+    rows.write.parquet(source)
+    stream = spark.readStream.schema(rows.schema).parquet(source)
+    query = mail.publish_mail_stream(stream, f"{scratch}/queue", f"{scratch}/cp_pub")
+    query.processAllAvailable()
+    query.stop()
+    mail.publish_mail(rows.limit(1), f"{scratch}/queue")
+    assert rows_of(mail.read_queue(spark, f"{scratch}/queue")) == sorted(
+        [("7", " FR", "1,25"), ("7", " FR", "1,25"), ("8", None, "")], key=repr)

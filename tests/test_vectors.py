@@ -161,3 +161,24 @@ def test_term_keyed_vectors(spark):
         .select("doc_id", F.coalesce("norm", F.lit(0.0)).alias("norm"))
     labels = rows_of(cosine.assign_cosine(by_line, norms, cents, key_col="term"))
     assert labels == [(1, 0), (2, 1), (3, 0), (4, 0), (7, 1)]
+
+
+def test_stopped_cosine_run_resumes_with_the_same_result(spark, scratch, data_root):
+    from quizlens.plans import text_jobs
+    vectors = prepare_vectors(text_jobs.encoded_vectors(spark, f"{data_root}/sf0.01"))
+    numbered = spark.createDataFrame([(0, 1), (1, 5), (2, 9)], "cluster_id int, doc_id bigint")
+    seeds = cosine.seed_centroids(vectors.long, numbered)
+    straight = fit_cosine_kmeans(vectors, seeds, IterationHistory(spark, f"{scratch}/a"), 6)
+    fit_cosine_kmeans(vectors, seeds, IterationHistory(spark, f"{scratch}/b"), 2)
+    resumed = fit_cosine_kmeans(vectors, seeds, IterationHistory(spark, f"{scratch}/b"), 6)
+    assert resumed.passes == straight.passes
+    assert rows_of(resumed.centroids) == rows_of(straight.centroids)
+    vectors.release()
+
+
+def test_centroid_text_imports_by_cluster(spark):
+    from quizlens.plans.text_jobs import export_centroids
+    cents = spark.createDataFrame([(0, 1, 0.5), (0, 3, 0.25), (2, 0, 1.0)], "cluster_id int, term_id bigint, weight double")
+    back = sparse.import_sparse_vectors(export_centroids(cents), "cluster_id", "int")
+    assert back.schema["cluster_id"].dataType.simpleString() == "int"
+    assert rows_of(back) == [(0, ((1, 0.5), (3, 0.25))), (2, ((0, 1.0),))]

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from importlib import resources
 
+from quizlens.plans.sql import exam
+
 # Reference SQL file for each job that has one.
 REFERENCE_SQL = {
     "extract_question_ids": "question_ids.sql",
@@ -25,10 +27,27 @@ REFERENCE_SQL = {
 }
 
 
+# Reference SQL held as constants, for the jobs that share one CTE.
+REFERENCE_CONSTANTS = {
+    "split_question_records": exam.SPLIT_QUESTION_RECORDS,
+    "reject_questions": exam.REJECT_QUESTIONS,
+    "extract_topics": exam.EXTRACT_TOPICS,
+    "question_topics": exam.QUESTION_TOPICS,
+    "question_content": exam.QUESTION_CONTENT,
+    "mistake_report": exam.MISTAKE_REPORT,
+    "topic_mistake_totals": exam.TOPIC_MISTAKE_TOTALS,
+    "topic_index": exam.TOPIC_INDEX,
+    "union_pairs": exam.UNION_PAIRS,
+    "associate": exam.ASSOCIATE,
+}
+
+
 def reference_sql(name: str) -> str:
     """The reference SQL text of a job."""
+    if name in REFERENCE_CONSTANTS:
+        return REFERENCE_CONSTANTS[name]
     return resources.files(__package__).joinpath(REFERENCE_SQL[name]).read_text(encoding="utf-8")
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in REFERENCE_SQL}
+    return {name: reference_sql(name) for name in [*REFERENCE_SQL, *REFERENCE_CONSTANTS]}

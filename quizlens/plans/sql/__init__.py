@@ -24,6 +24,11 @@ REFERENCE_SQL = {
     "sample_seed_ids": "seed_ids.sql",
     "read_dense_points": "dense_points.sql",
     "assign_euclidean": "nearest_centres.sql",
+    "distinct_doc_ids": "candidate_docs.sql",
+    "read_term_centroids": "term_centroids.sql",
+    "import_term_vectors": "term_vector_entries.sql",
+    "read_dense_centroids": "dense_centres.sql",
+    "update_dense_centroids": "first_pass_centres.sql",
 }
 
 

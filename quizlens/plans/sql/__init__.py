@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from quizlens.plans.sql import exam
+from quizlens.plans.sql import cosine, exam
 
 # Reference SQL file for each job that has one.
 REFERENCE_SQL = {
@@ -44,6 +44,9 @@ REFERENCE_CONSTANTS = {
     "topic_index": exam.TOPIC_INDEX,
     "union_pairs": exam.UNION_PAIRS,
     "associate": exam.ASSOCIATE,
+    "assign_cosine": cosine.ASSIGN_COSINE,
+    "update_sparse_centroids": cosine.UPDATE_SPARSE_CENTROIDS,
+    "changed_centroids": cosine.CHANGED_CENTROIDS,
 }
 
 

@@ -28,5 +28,5 @@ def close(a, b, rel=1e-9, abs_=1e-12):
     return a == b
 
 
-def same_rows(a, b, rel=1e-9):
-    return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+def same_rows(a, b, rel=1e-9, abs_=1e-12):
+    return len(a) == len(b) and all(close(x, y, rel, abs_) for x, y in zip(a, b))

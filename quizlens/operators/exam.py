@@ -9,6 +9,7 @@ The question bank is an export where JSON question records follow the marker
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -88,7 +89,7 @@ def split_question_records(bank: DataFrame, line_col: str = "line", key_col: str
     only characters at or below U+0020 are dropped; piece_no counts kept pieces
     from 0.
     """
-    pieces = F.split(F.col(line_col), r"\{%QUES%\}", -1)
+    pieces = F.split(F.col(line_col), re.escape(RECORD_MARKER), -1)
     kept = F.filter(pieces, lambda p: p.rlike(r"[^\x00-\x20]"))
     return bank.select(key_col, F.posexplode(kept).alias("piece_no", "record"))
 

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from quizlens.operators import cosine, dense, exam
-from quizlens.plans import cosine_kmeans, exam_jobs, text_jobs
+from quizlens.plans import cosine_kmeans, text_jobs
 from quizlens.sources import text
 
 

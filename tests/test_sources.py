@@ -1,7 +1,6 @@
 """Sources and sinks: SequenceFiles, iteration history, keyed tables, vector tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from quizlens.plans.text_jobs import export_centroids, write_vector_table
 from quizlens.sources.history import IterationHistory

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from quizlens.plans.sql import cosine, exam
+from quizlens.plans.sql import cosine, cosine_fit, exam
 
 # Reference SQL file for each job that has one.
 REFERENCE_SQL = {
@@ -47,6 +47,9 @@ REFERENCE_CONSTANTS = {
     "assign_cosine": cosine.ASSIGN_COSINE,
     "update_sparse_centroids": cosine.UPDATE_SPARSE_CENTROIDS,
     "changed_centroids": cosine.CHANGED_CENTROIDS,
+    "fit_cosine_kmeans": cosine_fit.FIT_COSINE_KMEANS,
+    "cluster_documents": cosine_fit.CLUSTER_DOCUMENTS,
+    "save_centroid_history": cosine_fit.SAVE_CENTROID_HISTORY,
 }
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from quizlens.plans.sql import cosine, cosine_fit, exam
+from quizlens.plans.sql import cosine, cosine_fit, dense_fit, exam
 
 # Reference SQL file for each job that has one.
 REFERENCE_SQL = {
@@ -50,6 +50,9 @@ REFERENCE_CONSTANTS = {
     "fit_cosine_kmeans": cosine_fit.FIT_COSINE_KMEANS,
     "cluster_documents": cosine_fit.CLUSTER_DOCUMENTS,
     "save_centroid_history": cosine_fit.SAVE_CENTROID_HISTORY,
+    "fit_dense_kmeans": dense_fit.FIT_DENSE_KMEANS,
+    "cluster_points": dense_fit.CLUSTER_POINTS,
+    "dense_cluster_cost": dense_fit.DENSE_CLUSTER_COST,
 }
 
 

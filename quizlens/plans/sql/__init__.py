@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from quizlens.plans.sql import cosine, cosine_fit, dense_fit, exam
+from quizlens.plans.sql import cosine, cosine_fit, dense_fit, exam, more
 
 # Reference SQL file for each job that has one.
 REFERENCE_SQL = {
@@ -53,6 +53,18 @@ REFERENCE_CONSTANTS = {
     "fit_dense_kmeans": dense_fit.FIT_DENSE_KMEANS,
     "cluster_points": dense_fit.CLUSTER_POINTS,
     "dense_cluster_cost": dense_fit.DENSE_CLUSTER_COST,
+    "read_lines": more.READ_LINES,
+    "read_weight_table": more.READ_WEIGHT_TABLE,
+    "read_dictionary": more.READ_DICTIONARY,
+    "sort_by_key": more.SORT_BY_KEY,
+    "rejected_term_weights": more.REJECTED_TERM_WEIGHTS,
+    "rejected_points": more.REJECTED_POINTS,
+    "topic_members": more.TOPIC_MEMBERS,
+    "cluster_sizes": more.CLUSTER_SIZES,
+    "build_doc_vectors": more.DOC_VECTORS,
+    "vectorize_documents": more.DOC_VECTORS,
+    "import_sparse_vectors": more.DOC_VECTORS,
+    "seed_centroids": more.SEED_CENTROIDS,
 }
 
 

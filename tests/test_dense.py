@@ -45,6 +45,7 @@ def test_labels_use_the_centres_of_the_last_pass(spark, scratch):
 
 
 def test_point_lines_are_checked(spark):
+    # Point lines made up for the test, most deliberately malformed.
     lines = spark.createDataFrame(
         [(1, "1 2"), (2, ""), (3, "1  2"), (4, "1 2 "), (5, "1\t2"), (6, "1"), (7, "NaN 1"), (8, "1e2 -3.5")],
         "point_id bigint, line string")

@@ -8,6 +8,7 @@ from quizlens.sources import keyed, text
 from quizlens.plans.exam_jobs import CELL_SCHEMA
 from tests.helpers import rows_of
 
+# Answer-log lines made up for the test, some deliberately damaged.
 LOG = [
     (1, '901\t{"10":{"qid":"10","kid":"7","answer":"B","is_right":"-1"},"2":{"qid":"2","kid":"7","answer":"C","is_right":"-1"}}'),
     (2, '902\t{"10":{"qid":"10","kid":"7","answer":"A","is_right":"1"}}'),
@@ -18,6 +19,7 @@ LOG = [
     (7, '906\t{"7":{"qid":7,"kid":"1"},"8":{"qid":"","kid":"1"},"01":{"qid":"01","kid":"1"},"3":{"qid":"3","ki'),
 ]
 
+# Question bank export lines made up for the test, some deliberately broken.
 BANK = [
     (1, '{%QUES%}{"id":10,"content":"一加一&nbsp;","attrs":{"knowledge_point_name":"数学"}}{%QUES%}{"id":2,"content":"<p>b</p>","attrs":{"knowledge_point_name":"logic"}}'),
     (2, '{%QUES%} {%QUES%}{"id":3,"content":"c","attrs":{"knowledge_point_name":"logic"}}'),

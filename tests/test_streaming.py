@@ -14,6 +14,7 @@ from tests.helpers import rows_of
 def test_publish_receive_on_one_checkpoint(spark, scratch):
     queue, sink, cp = f"{scratch}/queue", f"{scratch}/sink", f"{scratch}/cp"
     assert rows_of(mail.receive_mail(spark, queue, sink, cp)) == []
+    # Mail records made up for the test.
     first = spark.createDataFrame([("1", "FR", "2.50"), ("2", "JP", "0.3")], "mailID string, country string, weight string")
     mail.publish_mail(first, queue)
     assert rows_of(mail.receive_mail(spark, queue, sink, cp)) == [("1", "FR", "2.50"), ("2", "JP", "0.3")]

@@ -49,6 +49,7 @@ def test_approx_vocabulary_size(spark):
     assert abs(est - 20001) / 20001 < 0.02
 
 
+# Stored weight rows made up for the test, some deliberately unusable.
 WEIGHTS = [("a@1", "1.0"), ("a@2", "3.0"), ("b@2", "1.0"), ("b@3", "2.0"), ("b@4", "4.0"), ("c@4", "2.0"),
            ("a@5", "1.0"), ("b@5", "1.0"), ("x@y@6", "5.0"), ("zzz@1", "9.0"),
            ("bad@7", "NaN"), ("bad@8", "n/a"), ("bad@9", ""), ("e@10", " 3.125E-02"), ("@11", "1"), ("noat", "1")]

@@ -30,7 +30,7 @@ def _seeds(spark: SparkSession, data_dir: str, long: DataFrame, k: int = K, seed
     """(cluster_id, term_id, weight) initial centroids from the sampled documents."""
     parsed = sparse.parse_term_weights(text_jobs.weights(spark, data_dir))
     seed_ids = cosine.sample_seed_ids(sparse.distinct_doc_ids(parsed), k, seed)
-    numbered = cosine.number_seeds(spark, seed_ids, long.select("doc_id").distinct())
+    numbered = cosine.number_seeds(spark, seed_ids, long)
     return cosine.seed_centroids(long, numbered)
 
 
@@ -167,7 +167,8 @@ def cluster_texts(spark: SparkSession, lines: DataFrame, out: str, k: int = K, s
     long = weights.join(dictionary, "term").select("doc_id", "term_id", "weight")
     vectors_long = text.save_table(long, f"{out}/doc_vectors")
     vectors = prepare_vectors(vectors_long)
-    seed_ids = cosine.sample_seed_ids(vectors_long.select("doc_id").distinct(), k, seed)
+    # The kept norms hold one row per document: the candidates.
+    seed_ids = cosine.sample_seed_ids(vectors.norms, k, seed)
     numbered = cosine.number_seeds(spark, seed_ids, vectors_long)
     seeds = cosine.seed_centroids(vectors.long, numbered)
     fit = fit_cosine_kmeans(vectors, seeds, IterationHistory(spark, f"{out}/centroid_history"), max_passes)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlens.functions import json as J
@@ -262,3 +262,29 @@ def mistake_cells(joined: DataFrame, key_col: str = "key", value_col: str = "joi
         F.lit(qualifier).alias("qualifier"),
         F.col(value_col).alias("value"),
     )
+
+
+def daily_mistakes(log: DataFrame, line_col: str = "line", time_col: str = "answered_at") -> DataFrame:
+    """(day, sheets, mistakes): answer sheets and question ids per UTC day of submission.
+
+    Every line counts on the day it was submitted, however late it arrived; a
+    line without a time counts under a null day. Both sums combine map-side.
+    """
+    per_line = log.select(
+        F.to_date(F.to_utc_timestamp(F.col(time_col), F.current_timezone())).alias("day"),
+        F.size(question_ids(F.col(line_col))).alias("ids"),
+    )
+    return per_line.groupBy("day").agg(
+        F.count(F.lit(1)).alias("sheets"), F.sum("ids").cast("bigint").alias("mistakes")
+    )
+
+
+def top_missed_questions(report: DataFrame, k: int = 20) -> DataFrame:
+    """(rank, qid, mistakes, topic): the k most missed questions, ties by qid as text.
+
+    Each task keeps only its own k best rows before the final merge.
+    """
+    missed = report.where(F.col("mistakes").isNotNull())
+    best = missed.orderBy(F.col("mistakes").desc(), F.col("qid")).limit(k)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mistakes").desc(), F.col("qid"))))
+    return ranked.select(F.col("rank").cast("int"), "qid", "mistakes", "topic")

@@ -201,3 +201,15 @@ def write_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(topic, qid): the topic index in long form, one row per banked question."""
     return exam.topic_members(_topics(spark, data_dir))
+
+
+def daily_mistakes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer sheets and mistakes per day of submission."""
+    return exam.daily_mistakes(text.read_table(spark, data_dir, "answer_log"))
+
+
+def top_missed_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most missed questions with their topics."""
+    accepted = exam.extract_topics(bank_pieces(spark, data_dir))
+    report = exam.mistake_report(_counts(spark, data_dir), exam.topics_by_qid(accepted))
+    return exam.top_missed_questions(report, 20)

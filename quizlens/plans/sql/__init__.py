@@ -44,6 +44,8 @@ REFERENCE_CONSTANTS = {
     "topic_index": exam.TOPIC_INDEX,
     "union_pairs": exam.UNION_PAIRS,
     "associate": exam.ASSOCIATE,
+    "daily_mistakes": exam.DAILY_MISTAKES,
+    "top_missed_questions": exam.TOP_MISSED_QUESTIONS,
     "assign_cosine": cosine.ASSIGN_COSINE,
     "update_sparse_centroids": cosine.UPDATE_SPARSE_CENTROIDS,
     "changed_centroids": cosine.CHANGED_CENTROIDS,

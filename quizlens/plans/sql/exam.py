@@ -93,3 +93,19 @@ UNION_PAIRS = "WITH" + _TOPIC_PIECES + _TOPICS + "," + _IDS + _PAIRS + "\nSELECT
 ASSOCIATE = "WITH" + _TOPIC_PIECES + _TOPICS + "," + _IDS + _PAIRS + """
 SELECT key, values, array_to_string(values, ':') || ':' AS joined
 FROM (SELECT key, list_sort(list(value)) AS values FROM pairs GROUP BY key)"""
+
+# Answer sheets and question ids per UTC day of submission.
+DAILY_MISTAKES = r"""
+SELECT CAST(answered_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS sheets,
+       CAST(sum(len(list_filter(list_transform(regexp_extract_all(line, '"qid":"[^,]*'),
+            lambda m: regexp_replace(regexp_extract(regexp_replace(replace(m, '"', ''),
+                                     '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[^:]*:([^:]*)', 1), '}+$', '')),
+            lambda q: q <> ''))) AS BIGINT) AS mistakes
+FROM answer_log GROUP BY day"""
+
+# The 20 most missed questions, ties by id as text.
+TOP_MISSED_QUESTIONS = "WITH" + _TOPIC_PIECES + _TOPICS + "," + _IDS + """
+SELECT CAST(row_number() OVER (ORDER BY mistakes DESC, qid) AS INTEGER) AS rank, qid, mistakes, topic
+FROM (SELECT counts.qid, counts.mistakes, topics.topic
+      FROM counts LEFT JOIN topics ON counts.qid = CAST(topics.id AS VARCHAR))
+ORDER BY mistakes DESC, qid LIMIT 20"""

@@ -129,3 +129,20 @@ def test_upsert_keeps_absent_keys_and_is_idempotent(spark, scratch):
                      ("c", "mistakes", "count", "z:")]
     assert rows_of(table.upsert(exam.mistake_cells(new))) == first
     assert rows_of(table.read()) == first
+
+
+def test_daily_mistakes_use_utc_days_in_any_session_zone(spark):
+    log = spark.createDataFrame(
+        [(1, '1\t{"1":{"qid":"5"},"2":{"qid":"6"}}', "2026-03-01 23:30:00"),
+         (2, '2\t{"1":{"qid":"5"}}', "2026-03-02 00:30:00"), (3, '3\t{}', None)],
+        "log_id bigint, line string, at string").select("log_id", "line", F.to_timestamp("at").alias("answered_at"))
+    stored = log.collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = spark.createDataFrame(stored, log.schema)
+        got = rows_of(exam.daily_mistakes(shifted))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    import datetime
+    assert got == sorted([(datetime.date(2026, 3, 1), 1, 2), (datetime.date(2026, 3, 2), 1, 1), (None, 1, 0)], key=repr)

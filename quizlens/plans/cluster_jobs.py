@@ -87,26 +87,31 @@ def vectorize_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_cosine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's most similar seed centroid."""
+    out = run_folder(spark, "assign_cosine")
     vectors = prepare_vectors(text_jobs.encoded_vectors(spark, data_dir))
-    seeds = text.save_table(_seeds(spark, data_dir, vectors.long), f"{run_folder(spark, 'assign_cosine')}/seeds")
-    return assign(vectors, seeds)
+    seeds = text.save_table(_seeds(spark, data_dir, vectors.long), f"{out}/seeds")
+    labels = text.save_table(assign(vectors, seeds), f"{out}/labels")
+    vectors.release()
+    return labels
 
 
 def update_sparse_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids after one pass from the seeds: pruned, rounded member means."""
-    vectors = prepare_vectors(text_jobs.encoded_vectors(spark, data_dir))
     out = run_folder(spark, "update_sparse_centroids")
+    vectors = prepare_vectors(text_jobs.encoded_vectors(spark, data_dir))
     seeds = text.save_table(_seeds(spark, data_dir, vectors.long), f"{out}/seeds")
-    labels = assign(vectors, seeds)
-    return cosine.update_sparse_centroids(vectors.long, labels)
+    updated = text.save_table(cosine.update_sparse_centroids(vectors.long, assign(vectors, seeds)), f"{out}/pass1")
+    vectors.release()
+    return updated
 
 
 def changed_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries that differ between the seeds and the first pass's centroids."""
-    vectors = prepare_vectors(text_jobs.encoded_vectors(spark, data_dir))
     out = run_folder(spark, "changed_centroids")
+    vectors = prepare_vectors(text_jobs.encoded_vectors(spark, data_dir))
     seeds = text.save_table(_seeds(spark, data_dir, vectors.long), f"{out}/seeds")
     updated = text.save_table(cosine.update_sparse_centroids(vectors.long, assign(vectors, seeds)), f"{out}/pass1")
+    vectors.release()
     return cosine.changed_centroids(seeds, updated)
 
 

@@ -67,6 +67,7 @@ REFERENCE_CONSTANTS = {
     "vectorize_documents": more.DOC_VECTORS,
     "import_sparse_vectors": more.DOC_VECTORS,
     "seed_centroids": more.SEED_CENTROIDS,
+    "mail_daily_volume": more.MAIL_DAILY_VOLUME,
 }
 
 

@@ -67,3 +67,8 @@ FROM vectors GROUP BY doc_id"""
 SEED_CENTROIDS = "WITH" + _VECTORS + """
 SELECT cluster_id, doc_id, map_from_entries(list(struct_pack(k := term_id, v := weight) ORDER BY term_id)) AS vector
 FROM vectors JOIN numbered USING (doc_id) GROUP BY cluster_id, doc_id"""
+
+# Messages per UTC day of sending and trimmed, upper-cased destination country.
+MAIL_DAILY_VOLUME = """
+SELECT CAST(sent_at AS DATE) AS day, upper(trim(country, ' ')) AS country, CAST(count(*) AS BIGINT) AS messages
+FROM mail_queue GROUP BY ALL"""

@@ -116,3 +116,16 @@ def seen_mail_ids(spark: SparkSession, seen: str) -> DataFrame:
     if not files.exists(spark, seen):
         return spark.createDataFrame([], StructType([StructField("mailID", StringType())]))
     return spark.read.parquet(seen).select("mailID").distinct()
+
+
+def daily_volume(mail: DataFrame, time_col: str = "sent_at") -> DataFrame:
+    """(day, country, messages): messages per UTC day of sending and destination country.
+
+    Country codes are trimmed and upper-cased, so ' fr' and 'FR' count together;
+    a message without a country counts under a null country, and one without a
+    time under a null day. Counts combine map-side, so a country holding a
+    large share of the mail costs one partial row per task.
+    """
+    day = F.to_date(F.to_utc_timestamp(F.col(time_col), F.current_timezone()))
+    country = F.upper(F.trim(F.col("country")))
+    return mail.groupBy(day.alias("day"), country.alias("country")).agg(F.count(F.lit(1)).alias("messages"))

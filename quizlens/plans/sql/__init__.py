@@ -35,6 +35,7 @@ REFERENCE_SQL = {
 # Reference SQL held as constants, for the jobs that share one CTE.
 REFERENCE_CONSTANTS = {
     "split_question_records": exam.SPLIT_QUESTION_RECORDS,
+    "parse_questions": exam.PARSE_QUESTIONS,
     "reject_questions": exam.REJECT_QUESTIONS,
     "extract_topics": exam.EXTRACT_TOPICS,
     "question_topics": exam.QUESTION_TOPICS,

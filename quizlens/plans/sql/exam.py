@@ -109,3 +109,29 @@ SELECT CAST(row_number() OVER (ORDER BY mistakes DESC, qid) AS INTEGER) AS rank,
 FROM (SELECT counts.qid, counts.mistakes, topics.topic
       FROM counts LEFT JOIN topics ON counts.qid = CAST(topics.id AS VARCHAR))
 ORDER BY mistakes DESC, qid LIMIT 20"""
+
+# Typed question columns of every piece that is one JSON object; a field of
+# another JSON type than its column is null.
+PARSE_QUESTIONS = "WITH" + _TOPIC_PIECES + r"""
+, objects AS (SELECT line_no, piece_no, record FROM parsed WHERE ok)
+SELECT line_no, piece_no,
+       CASE WHEN json_type(record, '$.id') IN ('UBIGINT', 'BIGINT')
+                 AND TRY_CAST(json_extract_string(record, '$.id') AS INTEGER) IS NOT NULL
+            THEN CAST(json_extract_string(record, '$.id') AS INTEGER) END AS id,
+       CASE WHEN json_type(record, '$.content') = 'VARCHAR' THEN json_extract_string(record, '$.content') END AS content,
+       CASE WHEN json_type(record, '$.choices') = 'ARRAY'
+                 AND list_bool_and(list_transform(json_extract(record, '$.choices[*]'),
+                                                  lambda x: json_type(x) IN ('VARCHAR', 'NULL')))
+            THEN CAST(json_extract_string(record, '$.choices[*]') AS VARCHAR[]) END AS choices,
+       CASE WHEN json_type(record, '$.answer') = 'VARCHAR' THEN json_extract_string(record, '$.answer') END AS answer,
+       CASE WHEN json_type(record, '$.answerNum') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(record, '$.answerNum') AS INTEGER) END AS answerNum,
+       CASE WHEN json_type(record, '$.score') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN CAST(json_extract_string(record, '$.score') AS DOUBLE) END AS score,
+       CASE WHEN json_type(record, '$.tombstone') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(record, '$.tombstone') AS INTEGER) END AS tombstone,
+       CASE WHEN json_type(record, '$.updateTime') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(record, '$.updateTime') AS BIGINT) END AS updateTime,
+       CASE WHEN json_type(record, '$.attrs.knowledge_point_name') = 'VARCHAR'
+            THEN json_extract_string(record, '$.attrs.knowledge_point_name') END AS topic
+FROM objects"""

@@ -69,6 +69,15 @@ REFERENCE_CONSTANTS = {
     "import_sparse_vectors": more.DOC_VECTORS,
     "seed_centroids": more.SEED_CENTROIDS,
     "mail_daily_volume": more.MAIL_DAILY_VOLUME,
+    "centroid_shift": more.CENTROID_SHIFT,
+    "publish_mail": more.MAIL_MESSAGES,
+    "receive_mail": more.MAIL_MESSAGES,
+    "listen_mail": more.MAIL_IDS,
+    "stream_mistake_counts": more.STREAM_MISTAKE_COUNTS,
+    "stream_mistake_report": more.STREAM_MISTAKE_REPORT,
+    "stream_question_topics": more.STREAM_QUESTION_TOPICS,
+    "stream_word_count": more.STREAM_WORD_COUNT,
+    "write_pairs": more.WRITE_PAIRS,
 }
 
 

@@ -1,8 +1,14 @@
 """Reference SQL (DuckDB dialect) for reads, rejects and vector maps."""
 
+from importlib import resources
+
 from quizlens.plans.sql import cosine_fit
 from quizlens.plans.sql.cosine import _VECTORS
-from quizlens.plans.sql.exam import _IDS, _TOPICS, _TOPIC_PIECES
+from quizlens.plans.sql.exam import _IDS, _TOPICS, _TOPIC_PIECES, MISTAKE_REPORT, QUESTION_TOPICS
+
+
+def _file(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
 
 # Every answer-log line unchanged.
 READ_LINES = "SELECT line AS value FROM answer_log"
@@ -72,3 +78,37 @@ FROM vectors JOIN numbered USING (doc_id) GROUP BY cluster_id, doc_id"""
 MAIL_DAILY_VOLUME = """
 SELECT CAST(sent_at AS DATE) AS day, upper(trim(country, ' ')) AS country, CAST(count(*) AS BIGINT) AS messages
 FROM mail_queue GROUP BY ALL"""
+
+# Movement of the starting centres in the first pass, and whether it is below 0.01.
+CENTROID_SHIFT = "WITH first AS (\n" + _file("first_pass_centres.sql") + r"""
+), start_fields AS (SELECT string_split(replace(line, chr(9), ' '), ' ') AS f FROM point_centroids),
+start AS (
+    SELECT CAST(f[1] AS INTEGER) AS cluster_id, list_transform(f[2:], lambda x: CAST(x AS DOUBLE)) AS center
+    FROM start_fields
+), total AS (
+    SELECT coalesce(sum(list_sum(list_transform(list_zip(a.center, b.center),
+                                                lambda p: (p[2] - p[1]) * (p[2] - p[1])))), 0.0) AS shift
+    FROM start a JOIN first b USING (cluster_id)
+)
+SELECT shift, shift < 0.01 AS converged FROM total"""
+
+# The mail records as published, received or listened to: every message once.
+MAIL_MESSAGES = "SELECT mailID, country, weight FROM mail_queue"
+
+# Every distinct mail id.
+MAIL_IDS = "SELECT DISTINCT mailID FROM mail_queue"
+
+# Streamed counts end equal to the batch counts.
+STREAM_MISTAKE_COUNTS = _file("mistake_counts.sql")
+
+# The streamed report holds the report rows of ids found in the log.
+STREAM_MISTAKE_REPORT = "SELECT * FROM (" + MISTAKE_REPORT + ") WHERE mistakes IS NOT NULL"
+
+# Streamed topics end equal to the batch topics.
+STREAM_QUESTION_TOPICS = QUESTION_TOPICS
+
+# Streamed word counts end equal to the batch counts.
+STREAM_WORD_COUNT = _file("word_counts.sql")
+
+# Mistake counts written as 'qid TAB n' lines.
+WRITE_PAIRS = "WITH" + _IDS + "\nSELECT qid || chr(9) || CAST(mistakes AS VARCHAR) AS value FROM counts"

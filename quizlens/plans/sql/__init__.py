@@ -78,6 +78,9 @@ REFERENCE_CONSTANTS = {
     "stream_question_topics": more.STREAM_QUESTION_TOPICS,
     "stream_word_count": more.STREAM_WORD_COUNT,
     "write_pairs": more.WRITE_PAIRS,
+    "assign_term_vectors": more.ASSIGN_TERM_VECTORS,
+    "upsert_mistake_cells": more.UPSERT_MISTAKE_CELLS,
+    "cluster_texts": cosine_fit.CLUSTER_TEXTS,
 }
 
 

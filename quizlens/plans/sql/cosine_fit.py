@@ -36,8 +36,9 @@ def _same(a: int, b: int) -> str:
             f"(SELECT count(*) FROM (SELECT * FROM c{b} EXCEPT ALL SELECT * FROM c{a})) = 0")
 
 
-def _fit_ctes() -> str:
-    ctes = "WITH" + _VECTORS + ", c0 AS (SELECT cluster_id, term_id, weight FROM seeds)"
+def _fit_ctes(vectors: str = _VECTORS) -> str:
+    """The unrolled passes over CTEs `vectors`, `norms` and `seeds` defined by `vectors`."""
+    ctes = "WITH" + vectors + ", c0 AS (SELECT cluster_id, term_id, weight FROM seeds)"
     for p in range(1, MAX_PASSES + 2):
         ctes += _PASS.format(prev=p - 1, cur=p)
     stops = " ".join(f"WHEN {_same(p, p - 1)} THEN {p}" for p in range(2, MAX_PASSES))
@@ -57,3 +58,32 @@ SAVE_CENTROID_HISTORY = _fit_ctes() + "\n" + "\nUNION ALL\n".join(
     f"SELECT {p} AS iteration, cluster_id, term_id, weight FROM c{p}, fit WHERE {p} <= passes"
     for p in range(MAX_PASSES + 1)
 )
+
+# Vectors of cluster_texts: TF-IDF weights of the raw text keyed by a byte-ordered dictionary.
+_TEXT_VECTORS = r"""
+tokens AS (
+    SELECT doc_id, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS term FROM text_lines
+), counts AS (
+    SELECT doc_id, term, count(*) AS c FROM tokens GROUP BY doc_id, term
+), lengths AS (
+    SELECT doc_id, sum(c) AS len FROM counts GROUP BY doc_id
+), df AS (
+    SELECT term, count(*) AS df FROM counts GROUP BY term
+), n AS (
+    SELECT count(*) AS n FROM lengths
+), dictionary_ids AS (
+    SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM df
+), vectors AS (
+    SELECT counts.doc_id, term_id, (c / len) * ln(n / df) AS weight
+    FROM counts JOIN lengths USING (doc_id) JOIN df USING (term) JOIN dictionary_ids USING (term), n
+), norms AS (
+    SELECT doc_id, sqrt(sum(weight * weight)) AS norm FROM vectors GROUP BY doc_id
+), numbered AS (
+    SELECT CAST(row_number() OVER (ORDER BY doc_id) - 1 AS INTEGER) AS cluster_id, doc_id
+    FROM (SELECT doc_id FROM lengths ORDER BY md5('42:' || CAST(doc_id AS VARCHAR)), doc_id LIMIT 20)
+), seeds AS (
+    SELECT cluster_id, term_id, weight FROM vectors JOIN numbered USING (doc_id)
+)"""
+
+# Cosine cluster labels per document, from raw text lines.
+CLUSTER_TEXTS = _fit_ctes(_TEXT_VECTORS) + f"\nSELECT doc_id, cluster_id FROM labels{MAX_PASSES + 1}"

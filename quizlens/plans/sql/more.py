@@ -4,7 +4,7 @@ from importlib import resources
 
 from quizlens.plans.sql import cosine_fit
 from quizlens.plans.sql.cosine import _VECTORS
-from quizlens.plans.sql.exam import _IDS, _TOPICS, _TOPIC_PIECES, MISTAKE_REPORT, QUESTION_TOPICS
+from quizlens.plans.sql.exam import _IDS, _TOPICS, _TOPIC_PIECES, ASSOCIATE, MISTAKE_REPORT, QUESTION_TOPICS
 
 
 def _file(name: str) -> str:
@@ -112,3 +112,47 @@ STREAM_WORD_COUNT = _file("word_counts.sql")
 
 # Mistake counts written as 'qid TAB n' lines.
 WRITE_PAIRS = "WITH" + _IDS + "\nSELECT qid || chr(9) || CAST(mistakes AS VARCHAR) AS value FROM counts"
+
+# Each accepted question vector line's most similar term-keyed centroid.
+ASSIGN_TERM_VECTORS = r"""
+WITH lines AS (
+    SELECT line_id, split_part(line, chr(9), 1) AS head, substr(line, strpos(line, chr(9)) + 1) AS rest
+    FROM term_vectors WHERE contains(line, chr(9))
+), accepted AS (
+    SELECT line_id, CAST(head AS INTEGER) AS id, rest FROM lines
+    WHERE regexp_full_match(head, '[+-]?[0-9]+') AND TRY_CAST(head AS INTEGER) IS NOT NULL
+), raw_entries AS (
+    SELECT line_id,
+           unnest(regexp_extract_all(rest, '"([^"]*)":"?([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"?', 1)) AS term,
+           unnest(regexp_extract_all(rest, '"([^"]*)":"?([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"?', 2)) AS w
+    FROM accepted
+), entries AS (
+    SELECT line_id, term, sum(CAST(w AS DOUBLE)) AS weight FROM raw_entries
+    WHERE isfinite(CAST(w AS DOUBLE)) GROUP BY line_id, term
+), pieces AS (
+    SELECT cluster_id, unnest(string_split(vector, '/')) AS piece FROM term_centroids
+), piece_split AS (
+    SELECT cluster_id, regexp_extract(piece, '^(.*):([^:]*)$', 1) AS term, regexp_extract(piece, '^(.*):([^:]*)$', 2) AS w
+    FROM pieces WHERE piece <> '' AND contains(piece, ':')
+), centroids AS (
+    SELECT cluster_id, term, sum(CAST(w AS DOUBLE)) AS weight FROM piece_split
+    WHERE regexp_full_match(w, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(CAST(w AS DOUBLE))
+    GROUP BY cluster_id, term
+), norms AS (
+    SELECT line_id, sqrt(sum(weight * weight)) AS norm FROM entries GROUP BY line_id
+), cnorms AS (
+    SELECT cluster_id, sqrt(sum(weight * weight)) AS cnorm FROM centroids GROUP BY cluster_id
+), sims AS (
+    SELECT e.line_id, c.cluster_id, sum(e.weight * c.weight) / (n.norm * k.cnorm) AS sim
+    FROM entries e JOIN centroids c USING (term) JOIN norms n USING (line_id) JOIN cnorms k USING (cluster_id)
+    WHERE n.norm > 0 AND k.cnorm > 0
+    GROUP BY e.line_id, c.cluster_id, n.norm, k.cnorm
+), best AS (
+    SELECT line_id, arg_max(cluster_id, (sim, -cluster_id)) AS cluster_id FROM sims WHERE sim > 0 GROUP BY line_id
+)
+SELECT accepted.line_id, accepted.id, CAST(coalesce(best.cluster_id, 0) AS INTEGER) AS cluster_id
+FROM accepted LEFT JOIN best USING (line_id)"""
+
+# Each question's joined mistake-and-topic string as one cell of the table types.
+UPSERT_MISTAKE_CELLS = "SELECT key AS row_key, 'mistakes' AS family, 'count' AS qualifier, joined AS value FROM (" + \
+    ASSOCIATE + ")"

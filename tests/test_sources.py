@@ -38,6 +38,9 @@ def test_change_log_replays_and_merges(spark, scratch):
     table.write_batch(spark.createDataFrame([("a", 5)], schema), 1)
     table.write_batch(spark.createDataFrame([("a", 3)], schema), 1)
     assert rows_of(table.read()) == [("a", 3), ("b", 2)]
+    fresh = table.compacted(f"{scratch}/t2")
+    assert rows_of(fresh.read()) == [("a", 3), ("b", 2)]
+    assert rows_of(table.read()) == [("a", 3), ("b", 2)]
 
 
 def test_vector_table_is_replaced(spark, scratch):

@@ -88,6 +88,29 @@ def unknown_terms(parsed: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def unknown_term_share(parsed: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(doc_id, rows, unknown_rows, row_share, mass, unknown_mass, mass_share) per document.
+
+    How much of each document's weight rows, and of their absolute weight,
+    falls on terms missing from the dictionary and so never reaches its
+    vector. The dictionary side is one column of distinct terms; adaptive
+    execution broadcasts it when small.
+    """
+    known = dictionary.select("term", F.lit(True).alias("_known"))
+    flagged = parsed.join(known, "term", "left").select(
+        "doc_id", F.col("_known").isNull().alias("_unknown"), F.abs("weight").alias("_mass"))
+    per_doc = flagged.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("_unknown").cast("bigint")).alias("unknown_rows"),
+        F.sum("_mass").alias("mass"),
+        F.sum(F.when(F.col("_unknown"), F.col("_mass")).otherwise(F.lit(0.0))).alias("unknown_mass"),
+    )
+    return per_doc.select(
+        "doc_id", "rows", "unknown_rows", (F.col("unknown_rows") / F.col("rows")).alias("row_share"),
+        "mass", "unknown_mass", F.try_divide(F.col("unknown_mass"), F.col("mass")).alias("mass_share"),
+    )
+
+
 def distinct_doc_ids(parsed: DataFrame) -> DataFrame:
     """(doc_id): documents with at least one usable weight row."""
     return parsed.select("doc_id").distinct()

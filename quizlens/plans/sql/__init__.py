@@ -81,6 +81,7 @@ REFERENCE_CONSTANTS = {
     "assign_term_vectors": more.ASSIGN_TERM_VECTORS,
     "upsert_mistake_cells": more.UPSERT_MISTAKE_CELLS,
     "cluster_texts": cosine_fit.CLUSTER_TEXTS,
+    "unknown_term_share": more.UNKNOWN_TERM_SHARE,
 }
 
 

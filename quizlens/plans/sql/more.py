@@ -156,3 +156,16 @@ FROM accepted LEFT JOIN best USING (line_id)"""
 # Each question's joined mistake-and-topic string as one cell of the table types.
 UPSERT_MISTAKE_CELLS = "SELECT key AS row_key, 'mistakes' AS family, 'count' AS qualifier, joined AS value FROM (" + \
     ASSOCIATE + ")"
+
+# Per document, the share of weight rows and of absolute weight on unknown terms.
+UNKNOWN_TERM_SHARE = "WITH" + _VECTORS.split(", vectors AS")[0] + """
+, flagged AS (
+    SELECT doc_id, term NOT IN (SELECT term FROM dictionary) AS unknown, abs(weight) AS mass FROM parsed
+), per_doc AS (
+    SELECT doc_id, CAST(count(*) AS BIGINT) AS rows, CAST(sum(CAST(unknown AS BIGINT)) AS BIGINT) AS unknown_rows,
+           sum(mass) AS mass, sum(CASE WHEN unknown THEN mass ELSE 0.0 END) AS unknown_mass
+    FROM flagged GROUP BY doc_id
+)
+SELECT doc_id, rows, unknown_rows, unknown_rows / rows AS row_share, mass, unknown_mass,
+       CASE WHEN mass <> 0 THEN unknown_mass / mass END AS mass_share
+FROM per_doc"""

@@ -156,3 +156,9 @@ def export_centroids(centroids_long: DataFrame) -> DataFrame:
 def rejected_term_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(entry, raw_weight, reason) of the stored weight rows that cannot be used."""
     return sparse.rejected_term_weights(weights(spark, data_dir))
+
+
+def unknown_term_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the share of weight rows and weight mass on terms missing from the dictionary."""
+    table, _ = dictionary(spark, data_dir)
+    return sparse.unknown_term_share(sparse.parse_term_weights(weights(spark, data_dir)), table)

@@ -213,3 +213,8 @@ def top_missed_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = exam.extract_topics(bank_pieces(spark, data_dir))
     report = exam.mistake_report(_counts(spark, data_dir), exam.topics_by_qid(accepted))
     return exam.top_missed_questions(report, 20)
+
+
+def rejected_content_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the content job sets aside: not one JSON object, or id or content absent or mistyped."""
+    return exam.reject_questions(bank_pieces(spark, data_dir), ("id", "content"))

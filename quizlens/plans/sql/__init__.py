@@ -37,6 +37,7 @@ REFERENCE_CONSTANTS = {
     "split_question_records": exam.SPLIT_QUESTION_RECORDS,
     "parse_questions": exam.PARSE_QUESTIONS,
     "reject_questions": exam.REJECT_QUESTIONS,
+    "rejected_content_records": exam.REJECTED_CONTENT_RECORDS,
     "extract_topics": exam.EXTRACT_TOPICS,
     "question_topics": exam.QUESTION_TOPICS,
     "question_content": exam.QUESTION_CONTENT,

@@ -135,3 +135,7 @@ SELECT line_no, piece_no,
        CASE WHEN json_type(record, '$.attrs.knowledge_point_name') = 'VARCHAR'
             THEN json_extract_string(record, '$.attrs.knowledge_point_name') END AS topic
 FROM objects"""
+
+# Records the content job sets aside, with the reason.
+REJECTED_CONTENT_RECORDS = "WITH" + _CONTENT_PIECES + """
+SELECT line_no, piece_no, record, reason FROM checked WHERE reason IS NOT NULL"""

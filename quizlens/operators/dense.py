@@ -21,7 +21,8 @@ from quizlens.functions.strings import DECIMAL_PATTERN, INTEGER_PATTERN, format_
 # plain arithmetic that code generation compiles; larger centre sets travel as
 # one array literal and are scanned with higher-order functions instead.
 UNROLL_VALUES = 4096
-# Centres are held by the driver between passes; this bounds that copy.
+# Centres are held by the driver between passes; these bound that copy.
+MAX_CENTRE_ROWS = 1_000_000
 MAX_CENTRE_VALUES = 20_000_000
 
 CENTRE_SCHEMA = StructType([
@@ -104,11 +105,14 @@ def read_dense_centroids(lines: DataFrame) -> DataFrame:
 def collect_centres(centres: DataFrame) -> Centres:
     """The centres as (cluster_id, coordinates) pairs, sorted by id.
 
-    A centre set is small by nature (k rows); its size is checked here.
+    A centre set is small by nature (k rows). Its row count is checked before
+    anything is collected, and its total size after.
     """
-    rows = centres.select("cluster_id", "center").orderBy("cluster_id").limit(MAX_CENTRE_VALUES + 1).collect()
-    values = sum(len(r["center"]) for r in rows)
-    if values > MAX_CENTRE_VALUES or len(rows) > MAX_CENTRE_VALUES:
+    table = centres.select("cluster_id", "center")
+    if table.count() > MAX_CENTRE_ROWS:
+        raise ValueError(f"more than {MAX_CENTRE_ROWS} centres")
+    rows = sorted(table.collect(), key=lambda r: r["cluster_id"])
+    if sum(len(r["center"]) for r in rows) > MAX_CENTRE_VALUES:
         raise ValueError(f"more than {MAX_CENTRE_VALUES} centre coordinates")
     return [(int(r["cluster_id"]), [float(x) for x in r["center"]]) for r in rows]
 

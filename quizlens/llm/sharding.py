@@ -31,14 +31,14 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int, seed: int = 0,
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
     total = docs.agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")).first()
     buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("_bucket")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).cast("int").alias("_bucket")
 
     starts = bucket_starts(docs.select(bucket).groupBy("_bucket").agg(F.count("*").alias("_n")))
     row = F.struct(F.xxhash64(F.lit(seed + 1), "doc_id", "text").alias("_order"), F.struct(*docs.columns).alias("_doc"))
     gathered = (
-        docs.select(bucket, row.alias("_row")).repartition(buckets, "_bucket")
+        docs.select(bucket, row.alias("_row")).repartitionById(buckets, "_bucket")
         .groupBy("_bucket").agg(F.collect_list("_row").alias("_rows"))
-        .join(starts, "_bucket")
+        .join(F.broadcast(starts), "_bucket")  # 12 bytes for each bucket_bytes of the input
     )
     # A fixed order before the shuffle makes runs over the same rows agree.
     by_order = F.array_sort("_rows", lambda a, b: F.when(a["_order"] < b["_order"], -1)

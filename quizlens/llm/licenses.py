@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from quizlens.llm.common import without
 
 
+INDEXED_LETTERS = 5  # shorter words are common everywhere, so they aren't looked up
+
+
 @dataclass(frozen=True)
 class Template:
-    """A license wording in lower-case words, and the phrase in it that must stand unchanged."""
+    """A license wording in lower-case words, and the phrase in it that must stand unchanged.
+
+    It needs a word of INDEXED_LETTERS letters or more, by which it is found.
+    """
 
     label: str
     text: str
@@ -45,8 +51,8 @@ NOTICES = (
     phrase("lgpl", "lesser general public license"),
     phrase("agpl", "affero general public license"),
     phrase("mpl", "mozilla public license"),
-    phrase("cc-by-nc", "cc by nc"),
-    phrase("cc-by-sa", "cc by sa"),
+    phrase("cc-by-nc", "licensed under cc by nc"),
+    phrase("cc-by-sa", "licensed under cc by sa"),
     phrase("cc", "creative commons attribution"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                     "associated documentation files", "hereby granted free of charge"),
@@ -72,11 +78,11 @@ def words_column(text: str) -> Column:
 
 
 def word_rarity(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str, float]:
-    """Inverse document frequency of every word of the templates, over all docs.
+    """Inverse document frequency of the templates' words that can be looked up, over all docs.
 
     The templates bound the result, whatever the corpus.
     """
-    vocabulary = sorted({w for t in templates for w in t.words})
+    vocabulary = sorted({w for t in templates for w in t.words if len(w) >= INDEXED_LETTERS})
     text = F.lower("text")
     # A word's letters are looked for first, which is cheap, then the word itself.
     seen = [F.sum(F.when(text.contains(w), text.rlike(rf"(?<!{_WORD_CHAR}){w}(?!{_WORD_CHAR})").cast("int"))).alias(f"w{i}")
@@ -90,7 +96,7 @@ _WORD_CHAR = WORD[:-1]
 
 def rare_positions(template: Template, rarity: dict[str, float], most: int = 3) -> list[tuple[str, int]]:
     """The template's rarest words with their positions: one for a phrase, `most` for a longer wording."""
-    places = sorted(range(len(template.words)), key=lambda i: (-rarity[template.words[i]], i))
+    places = sorted((i for i, w in enumerate(template.words) if w in rarity), key=lambda i: (-rarity[template.words[i]], i))
     return [(template.words[i], i) for i in places[:1 if template.share == 1 else most]]
 
 

@@ -22,11 +22,13 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT holding one JSON object, or null if it is not one."""
-    variant = F.try_parse_json(text)
-    is_object = F.schema_of_variant(variant).startswith("OBJECT")
-    # The parser stops after the first value, so text after it must be refused here.
-    ends_clean = control_trim(text).endswith("}")
-    return F.when(is_object & ends_clean, variant)
+    # The parser stops after the first value. Inside brackets of two kinds, no
+    # text after the object can pass for the end of both.
+    text = control_trim(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"object":'), text, F.lit("}"))).isNotNull()
+    variant = F.variant_get(listed, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(variant).startswith("OBJECT"), variant)
 
 
 def _kind(variant: Column, path: str) -> Column:

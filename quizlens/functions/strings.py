@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = "[^ \t\n\r\f]+"
 
 # A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = rf"^{DECIMAL}\z"
 
 # A plain decimal integer, optionally signed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def control_trim(col: Column) -> Column:

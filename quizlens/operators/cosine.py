@@ -13,7 +13,7 @@ shared term, only zero or negative similarity, a zero vector) gets cluster 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -56,38 +56,30 @@ def seed_centroids(long: DataFrame, numbered: DataFrame, key_col: str = "term_id
     return seeds.select("cluster_id", key_col, "weight")
 
 
-def _maybe_broadcast(df: DataFrame, rows: int | None, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows is not None and rows <= limit else df
-
-
 def assign_cosine(long: DataFrame, norms: DataFrame, centroids: DataFrame, doc_col: str = "doc_id",
-                  key_col: str = "term_id", centroid_rows: int | None = None,
-                  broadcast_rows: int = 2_000_000) -> DataFrame:
+                  key_col: str = "term_id") -> DataFrame:
     """(doc, cluster_id) for every document of `norms` by the assignment rule.
 
-    `long` and `norms` should share a hash partitioning on the document; with
-    the centroids broadcast (their row count is given and under
-    `broadcast_rows`), the dot products, the choice of the best centroid and
-    the fallback join all run inside those partitions without a shuffle.
-    Without a known bound the centroids join by term through a shuffle, where
-    adaptive execution splits the partitions of very common terms.
+    The centroids join as one row per term with a weight for each cluster, so a
+    document entry gives one joined row, and each document one sum per cluster.
+    `long` and `norms` should share a hash partitioning on the document. While the
+    centroids are small enough for Spark to broadcast, all of it then runs inside
+    those partitions. Without centroids every document gets cluster 0.
     """
-    cnorms = vector_norms(centroids, "cluster_id").withColumnRenamed("norm", "cnorm")
-    cside = _maybe_broadcast(
-        centroids.select("cluster_id", key_col, F.col("weight").alias("cweight")), centroid_rows, broadcast_rows
-    )
-    dots = (long.join(cside, key_col)
-            .groupBy(doc_col, "cluster_id")
-            .agg(F.sum(F.col("weight") * F.col("cweight")).alias("dot")))
-    sims = (dots.join(norms, doc_col)
-            .join(F.broadcast(cnorms), "cluster_id")
-            .select(doc_col, "cluster_id",
-                    F.try_divide(F.col("dot"), F.col("norm") * F.col("cnorm")).alias("sim")))
-    qualified = sims.where((F.col("sim") > 0) & ~F.isnan("sim"))
-    best = qualified.groupBy(doc_col).agg(
-        F.max(F.struct(F.col("sim"), (-F.col("cluster_id")).alias("neg_id"))).alias("_best")
-    )
-    labels = norms.select(doc_col).join(best, doc_col, "left")
+    lengths = sorted((r["cluster_id"], r["norm"]) for r in vector_norms(centroids, "cluster_id").collect())
+    if not lengths:
+        return norms.select(doc_col, F.lit(0).alias("cluster_id"))
+    by_term = centroids.groupBy(key_col).agg(*[
+        F.sum(F.when(F.col("cluster_id") == cid, F.col("weight"))).alias(f"_w{i}") for i, (cid, _) in enumerate(lengths)])
+    dots = long.join(by_term, key_col).groupBy(doc_col).agg(*[
+        F.sum(F.col("weight") * F.col(f"_w{i}")).alias(f"_d{i}") for i in range(len(lengths))])
+
+    def scored(i: int, cid: int, length: float) -> Column:
+        sim = F.try_divide(F.col(f"_d{i}"), F.col("norm") * F.lit(length))
+        return F.when((sim > 0) & ~F.isnan(sim), F.struct(sim.alias("sim"), F.lit(-cid).alias("neg_id")))
+
+    best = F.array_max(F.array(*[scored(i, cid, length) for i, (cid, length) in enumerate(lengths)]))
+    labels = norms.join(dots, doc_col, "left").select(doc_col, best.alias("_best"))
     return labels.select(doc_col, F.coalesce(-F.col("_best.neg_id"), F.lit(0)).cast("int").alias("cluster_id"))
 
 

@@ -1,29 +1,25 @@
 """Dense points and Euclidean k-means.
 
 Points are lines of space-separated coordinates; centres are few (k rows of
-the centre file). The centres are brought to the driver and written into one
-expression per point: the squared distance to every centre, unrolled into
-plain arithmetic, and `least` over (distance, cluster_id) pairs. Assignment is
-therefore a projection: no join, no shuffle, fully code-generated.
+the centre file). The centres are brought to the driver and travel with one
+vectorized function that compares whole Arrow batches of points with them.
+Assignment is therefore a projection: no join and no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from quizlens.functions.strings import DECIMAL_PATTERN, INTEGER_PATTERN, format_double
 
-# Up to this many centre coordinates in total, distances are unrolled into
-# plain arithmetic that code generation compiles; larger centre sets travel as
-# one array literal and are scanned with higher-order functions instead.
-UNROLL_VALUES = 4096
-# Centres are held by the driver between passes; these bound that copy.
-MAX_CENTRE_ROWS = 1_000_000
-MAX_CENTRE_VALUES = 20_000_000
+# Distances held at once while a batch of points is compared with the centres.
+BLOCK_VALUES = 4_000_000
 
 CENTRE_SCHEMA = StructType([
     StructField("cluster_id", IntegerType(), False),
@@ -105,15 +101,9 @@ def read_dense_centroids(lines: DataFrame) -> DataFrame:
 def collect_centres(centres: DataFrame) -> Centres:
     """The centres as (cluster_id, coordinates) pairs, sorted by id.
 
-    A centre set is small by nature (k rows). Its row count is checked before
-    anything is collected, and its total size after.
+    A centre set is small by nature (k rows).
     """
-    table = centres.select("cluster_id", "center")
-    if table.count() > MAX_CENTRE_ROWS:
-        raise ValueError(f"more than {MAX_CENTRE_ROWS} centres")
-    rows = sorted(table.collect(), key=lambda r: r["cluster_id"])
-    if sum(len(r["center"]) for r in rows) > MAX_CENTRE_VALUES:
-        raise ValueError(f"more than {MAX_CENTRE_VALUES} centre coordinates")
+    rows = sorted(centres.select("cluster_id", "center").collect(), key=lambda r: r["cluster_id"])
     return [(int(r["cluster_id"]), [float(x) for x in r["center"]]) for r in rows]
 
 
@@ -121,37 +111,29 @@ def centres_frame(spark, centres: Centres) -> DataFrame:
     return spark.createDataFrame([(cid, list(c)) for cid, c in centres], CENTRE_SCHEMA)
 
 
-def squared_distance(features: Column, center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from the point to one fixed centre, as plain arithmetic."""
-    total = None
-    for i, c in enumerate(center):
-        diff = F.get(features, i) - F.lit(float(c))
-        term = diff * diff
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
-
-
 def _nearest(features: Column, centres: Centres) -> Column:
     """struct(d, id) of the nearest centre: least squared distance, then lowest id."""
     if not centres:
         raise ValueError("no centres")
-    if sum(len(c) for _, c in centres) <= UNROLL_VALUES:
-        pairs = [F.struct(squared_distance(features, c).alias("d"), F.lit(cid).alias("id")) for cid, c in centres]
-        return pairs[0] if len(pairs) == 1 else F.least(*pairs)
-    dim = len(centres[0][1])
-    ids = F.lit([int(cid) for cid, _ in centres])
-    coords = F.lit([float(x) for _, c in centres for x in c])
-
-    def distance(j):
-        return F.aggregate(
-            F.sequence(F.lit(0), F.lit(dim - 1)), F.lit(0.0),
-            lambda acc, i: acc + (F.get(features, i) - F.get(coords, j * dim + i))
-            * (F.get(features, i) - F.get(coords, j * dim + i)),
-        )
-
-    scored = F.transform(F.sequence(F.lit(0), F.lit(len(centres) - 1)),
-                         lambda j: F.struct(distance(j).alias("d"), F.get(ids, j).alias("id")))
-    return F.array_min(scored)
+    ordered = sorted(centres)
+    ids = np.array([cid for cid, _ in ordered], dtype=np.int32)
+    coords = np.array([c for _, c in ordered], dtype=np.float64)
+    rows = max(1, BLOCK_VALUES // len(ids))
+
+    def nearest(points: pd.Series) -> pd.DataFrame:
+        least, best = [np.empty(0)], [np.empty(0, dtype=np.int32)]
+        for at in range(0, len(points), rows):
+            x = np.stack(points.iloc[at:at + rows].to_numpy())
+            distances = np.zeros((len(x), len(ids)))
+            for i in range(coords.shape[1]):
+                distances += (x[:, i, None] - coords[None, :, i]) ** 2
+            first = distances.argmin(axis=1)
+            least.append(distances[np.arange(len(x)), first])
+            best.append(ids[first])
+        return pd.DataFrame({"d": np.concatenate(least), "id": np.concatenate(best)})
+
+    nearest.__annotations__ = {"points": pd.Series, "return": pd.DataFrame}
+    return F.pandas_udf(nearest, "d double, id int")(features)
 
 
 def nearest_centre(features: Column, centres: Centres) -> Column:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quizlens.functions.days import utc_day
 from quizlens.functions import json as J
 from quizlens.functions.strings import control_trim
 
@@ -271,7 +272,7 @@ def daily_mistakes(log: DataFrame, line_col: str = "line", time_col: str = "answ
     line without a time counts under a null day. Both sums combine map-side.
     """
     per_line = log.select(
-        F.to_date(F.to_utc_timestamp(F.col(time_col), F.current_timezone())).alias("day"),
+        utc_day(log, time_col).alias("day"),
         F.size(question_ids(F.col(line_col))).alias("ids"),
     )
     return per_line.groupBy("day").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizlens.functions.strings import DECIMAL_PATTERN, format_double, parse_decimal, parse_integer
+from quizlens.functions.strings import DECIMAL, format_double, parse_decimal, parse_integer
 
 
 # ---------------------------------------------------------------- stored weights
@@ -30,7 +30,7 @@ def check_term_weights(weights: DataFrame, entry_col: str = "entry", weight_col:
     surrounding spaces removed, must be a finite decimal number.
     """
     entry = F.col(entry_col)
-    parts = F.regexp_extract(entry, "^(.*)@([^@]*)$", 1), F.regexp_extract(entry, "^(.*)@([^@]*)$", 2)
+    parts = F.regexp_extract(entry, r"(?s)^(.*)@([^@]*)\z", 1), F.regexp_extract(entry, r"(?s)^(.*)@([^@]*)\z", 2)
     has_at = F.instr(entry, "@") > 0
     term = F.when(has_at, parts[0])
     doc_id = F.when(has_at, parse_integer(parts[1], "bigint"))
@@ -66,18 +66,13 @@ def validate_dictionary(dictionary: DataFrame) -> int:
     return int(stats["n"])
 
 
-def encode_terms(parsed: DataFrame, dictionary: DataFrame, dictionary_rows: int | None = None,
-                 broadcast_rows: int = 5_000_000) -> DataFrame:
+def encode_terms(parsed: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(doc_id, term_id, weight): each weighted term replaced by its index.
 
-    Terms match only identical dictionary terms. The dictionary is one fixed
-    table for the whole data set; when its row count is known and under
-    `broadcast_rows` it is broadcast, so the weights are never shuffled.
+    Terms match only identical dictionary terms. Spark broadcasts the dictionary
+    while its size allows.
     """
-    dict_side = dictionary.select("term", "term_id")
-    if dictionary_rows is not None and dictionary_rows <= broadcast_rows:
-        dict_side = F.broadcast(dict_side)
-    return parsed.join(dict_side, "term").select("doc_id", "term_id", "weight")
+    return parsed.join(dictionary.select("term", "term_id"), "term").select("doc_id", "term_id", "weight")
 
 
 def unknown_terms(parsed: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -167,13 +162,16 @@ def export_vectors(vectors: DataFrame, id_col: str = "doc_id", render=format_dou
     return vectors.select(F.col(id_col).cast("string").alias("key"), _entries_text(F.col("vector"), render).alias("value"))
 
 
-_PIECE = r"^[+-]?[0-9]+:" + DECIMAL_PATTERN[1:]
+_PIECE = rf"^[+-]?[0-9]+:{DECIMAL}\z"
 
 
 def check_vector_text(pairs: DataFrame, id_col: str = "doc_id", id_type: str = "bigint") -> DataFrame:
     """Vector text rows with their pieces and a `reason` (null when readable)."""
     pieces = F.filter(F.split(F.col("value"), "/", -1), lambda p: p != "")
-    bad_piece = F.exists(pieces, lambda p: ~p.rlike(_PIECE))
+    # The parsed values are checked too: an index may not fit, a weight may overflow.
+    bad_piece = F.exists(pieces, lambda p: ~p.rlike(_PIECE)
+                         | F.split_part(p, F.lit(":"), F.lit(1)).try_cast("bigint").isNull()
+                         | parse_decimal(F.split_part(p, F.lit(":"), F.lit(2))).isNull())
     key = parse_integer(F.col("key"), id_type)
     reason = (F.when(key.isNull(), F.lit("bad_key"))
               .when(F.col("value").isNull() | bad_piece, F.lit("bad_piece")))

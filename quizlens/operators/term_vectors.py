@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizlens.functions.strings import DECIMAL_PATTERN, parse_decimal, parse_integer
+from quizlens.functions.strings import DECIMAL, parse_decimal, parse_integer
 
 # One '"term":w' entry: a quoted term without '"' inside, then a decimal weight
 # written bare or in quotes.
-ENTRY_PATTERN = '"([^"]*)":"?(' + DECIMAL_PATTERN[1:-1] + ')"?'
+ENTRY_PATTERN = '"([^"]*)":"?(' + DECIMAL + ')"?'
 
 
 def check_term_vector_lines(lines: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ def check_term_centroids(centroids: DataFrame) -> DataFrame:
     pieces = F.filter(F.split(F.col("vector"), "/", -1), lambda p: p != "")
     exploded = centroids.select("cluster_id", F.explode(pieces).alias("piece"))
     has_colon = F.instr(F.col("piece"), ":") > 0
-    term = F.regexp_extract(F.col("piece"), "^(.*):([^:]*)$", 1)
-    weight = parse_decimal(F.regexp_extract(F.col("piece"), "^(.*):([^:]*)$", 2))
+    term = F.regexp_extract(F.col("piece"), r"(?s)^(.*):([^:]*)\z", 1)
+    weight = parse_decimal(F.regexp_extract(F.col("piece"), r"(?s)^(.*):([^:]*)\z", 2))
     reason = F.when(~has_colon, F.lit("no_colon")).when(weight.isNull(), F.lit("bad_weight"))
     return exploded.select("cluster_id", "piece", term.alias("term"), weight.alias("weight"), reason.alias("reason"))
 

@@ -71,7 +71,7 @@ def vectorize_documents(spark: SparkSession, data_dir: str, out: str, k: int = K
     slim.where(F.col("reason").isNotNull()).select("entry", "raw_weight", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected_weights")
     sparse.unknown_terms(parsed, table).write.mode("overwrite").parquet(f"{out}/unknown_terms")
-    long = sparse.sum_entries(sparse.encode_terms(parsed, table, size))
+    long = sparse.sum_entries(sparse.encode_terms(parsed, table))
     vectors = text.save_table(sparse.to_map(long), f"{out}/doc_vectors", "overwrite")
     slim.unpersist()
     numbered = cosine.number_seeds(spark, seed_ids, vectors)
@@ -227,7 +227,7 @@ def assign_term_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     norms = accepted.select(F.col("line_id").alias("doc_id")).join(
         sparse.vector_norms(by_line), "doc_id", "left"
     ).select("doc_id", F.coalesce("norm", F.lit(0.0)).alias("norm"))
-    labels = cosine.assign_cosine(by_line, norms, centroids, key_col="term", centroid_rows=centroids.count())
+    labels = cosine.assign_cosine(by_line, norms, centroids, key_col="term")
     result = accepted.join(labels.withColumnRenamed("doc_id", "line_id"), "line_id").select("line_id", "id", "cluster_id")
     stored = text.save_table(result, f"{out}/labels.parquet")
     text.write_pairs(stored, f"{out}/labels", "id", "cluster_id")

@@ -48,8 +48,7 @@ def prepare_vectors(long: DataFrame, doc_col: str = "doc_id", key_col: str = "te
 
 def assign(vectors: PreparedVectors, centroids: DataFrame) -> DataFrame:
     """(doc, cluster_id) of every document against stored centroids."""
-    return assign_cosine(vectors.long, vectors.norms, centroids, vectors.doc_col, vectors.key_col,
-                         centroid_rows=centroids.count())
+    return assign_cosine(vectors.long, vectors.norms, centroids, vectors.doc_col, vectors.key_col)
 
 
 @dataclass

@@ -40,15 +40,13 @@ class DenseFit:
         return spark.createDataFrame(rows, schema)
 
 
-def _store_current(spark: SparkSession, history: IterationHistory, folder: str, iteration: int,
-                   centres: dense.Centres) -> None:
-    frame = dense.centres_frame(spark, centres)
-    history.write(iteration, frame)
+def _write_centre_files(history: IterationHistory, folder: str, iteration: int) -> None:
+    """Write the stored centres of an iteration, and of the one before, as text files."""
     fields = ["cluster_id", "coords"]
     if iteration > 0:
         previous = dense.centre_fields(history.read(iteration - 1))
         text.write_lines(previous, f"{folder}/previous_centres", fields, mode="overwrite")
-    text.write_lines(dense.centre_fields(frame), f"{folder}/current_centres", fields, mode="overwrite")
+    text.write_lines(dense.centre_fields(history.read(iteration)), f"{folder}/current_centres", fields, mode="overwrite")
 
 
 def fit_dense_kmeans(points: DataFrame, start: dense.Centres, folder: str, threshold: float = THRESHOLD,
@@ -63,9 +61,11 @@ def fit_dense_kmeans(points: DataFrame, start: dense.Centres, folder: str, thres
     history = IterationHistory(spark, f"{folder}/centre_history")
     stored = history.iterations()
     if not stored:
-        _store_current(spark, history, folder, 0, start)
+        history.write(0, dense.centres_frame(spark, start))
         stored = [0]
     done = stored[-1]
+    # A run may have stopped after storing an iteration and before writing its files.
+    _write_centre_files(history, folder, done)
     current = dense.collect_centres(history.read(done))
     kept = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -76,7 +76,8 @@ def fit_dense_kmeans(points: DataFrame, start: dense.Centres, folder: str, thres
             shift = dense.shift_between(current, new)
             if shift < threshold or pass_no >= max_passes:
                 return DenseFit(current, new, pass_no, shift)
-            _store_current(spark, history, folder, pass_no, new)
+            history.write(pass_no, dense.centres_frame(spark, new))
+            _write_centre_files(history, folder, pass_no)
             done, current = pass_no, new
     finally:
         kept.unpersist()

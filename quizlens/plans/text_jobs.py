@@ -65,8 +65,8 @@ def dictionary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
 
 def encoded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, term_id, weight) long-form document vectors, repeated entries summed."""
-    table, size = dictionary(spark, data_dir)
-    encoded = sparse.encode_terms(sparse.parse_term_weights(weights(spark, data_dir)), table, size)
+    table, _ = dictionary(spark, data_dir)
+    encoded = sparse.encode_terms(sparse.parse_term_weights(weights(spark, data_dir)), table)
     return sparse.sum_entries(encoded)
 
 
@@ -95,8 +95,8 @@ def parse_term_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, term_id, weight) for every parsed row whose term is in the dictionary."""
-    table, size = dictionary(spark, data_dir)
-    return sparse.encode_terms(sparse.parse_term_weights(weights(spark, data_dir)), table, size)
+    table, _ = dictionary(spark, data_dir)
+    return sparse.encode_terms(sparse.parse_term_weights(weights(spark, data_dir)), table)
 
 
 def unknown_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:

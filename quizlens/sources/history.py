@@ -1,16 +1,14 @@
 """Iteration history: one stored table per pass of an iterative job.
 
-Each iteration lives in its own `iteration=N` partition of one parquet table.
-Writing an iteration uses dynamic partition overwrite, so it replaces that
-iteration only, and the partition folder appears only when its write commits:
-a run stopped mid-write leaves the completed iterations intact, and a new run
-can resume from the last one.
+Each iteration lives in its own `iteration=N` folder of one partitioned parquet
+table, and writing one replaces that one only. An iteration counts once its
+write has committed, also when it holds no rows: a run stopped mid-write leaves
+the completed iterations intact, and a new run can resume from the last one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quizlens.sources import files
 
@@ -23,15 +21,13 @@ class IterationHistory:
     def iterations(self) -> list[int]:
         found = []
         for name in files.child_folders(self.spark, self.path):
-            if name.startswith("iteration=") and name[10:].isdigit():
+            if name.startswith("iteration=") and name[10:].isdigit() and files.is_complete(self.spark, f"{self.path}/{name}"):
                 found.append(int(name[10:]))
         return sorted(found)
 
     def write(self, iteration: int, rows: DataFrame) -> DataFrame:
         """Store (or replace) one iteration and return it read back."""
-        (rows.withColumn("iteration", F.lit(int(iteration)))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("iteration").parquet(self.path))
+        rows.write.mode("overwrite").parquet(f"{self.path}/iteration={int(iteration)}")
         return self.read(iteration)
 
     def read(self, iteration: int) -> DataFrame:

@@ -80,6 +80,9 @@ def write_lines(df: DataFrame, path: str, columns: Sequence[str], mode: str = "e
         raise FileExistsError(f"output folder {path} already exists")
     text = [_checked(F.coalesce(F.col(c).cast("string"), F.lit("")), c) for c in columns]
     line = F.concat_ws("\t", *text).alias("value")
+    if existed:
+        # Every value is checked before the old output goes.
+        df.select(line).write.format("noop").mode("overwrite").save()
     try:
         df.select(line).write.mode("overwrite" if existed else "errorifexists").text(path)
     except Exception:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quizlens.functions.days import utc_day
 from quizlens.sources import files
 
 MAIL_SCHEMA = StructType([
@@ -126,6 +127,6 @@ def daily_volume(mail: DataFrame, time_col: str = "sent_at") -> DataFrame:
     time under a null day. Counts combine map-side, so a country holding a
     large share of the mail costs one partial row per task.
     """
-    day = F.to_date(F.to_utc_timestamp(F.col(time_col), F.current_timezone()))
+    day = utc_day(mail, time_col)
     country = F.upper(F.trim(F.col("country")))
     return mail.groupBy(day.alias("day"), country.alias("country")).agg(F.count(F.lit(1)).alias("messages"))

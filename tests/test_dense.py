@@ -98,12 +98,11 @@ def test_fit_matches_brute_force(spark, data_root, scratch):
     assert again.passes == fit.passes and again.center == fit.center
 
 
-def test_many_centres_use_the_array_path_exactly(spark):
+def test_many_centres_are_assigned_exactly(spark):
     rng = np.random.default_rng(7)
     pts = rng.normal(size=(400, 20))
     cents = rng.normal(size=(300, 20))
     centres = [(i, [float(x) for x in c]) for i, c in enumerate(cents)]
-    assert sum(len(c) for _, c in centres) > dense.UNROLL_VALUES
     points = _points(spark, pts.tolist())
     labels = dict(rows_of(dense.assign_euclidean(points, centres)))
     got = [labels[i] for i in range(len(pts))]

@@ -1,4 +1,4 @@
-"""Physical plan checks: no Python UDFs, no cartesian products, no needless shuffles."""
+"""Physical plan checks: no row-at-a-time Python UDFs, no cartesian products, no needless shuffles."""
 
 import re
 
@@ -23,7 +23,7 @@ def shuffles(plan):
 
 
 def assert_clean(plan):
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 

@@ -74,7 +74,7 @@ def test_parse_and_encode_terms(spark, parsed, dictionary):
                        ["entry", "reason"])
     assert ("@11", "empty_term") in rejected and ("noat", "no_doc_id") in rejected and ("bad@7", "bad_weight") in rejected
     assert rows_of(sparse.unknown_terms(parsed, dictionary)) == [("zzz", 1, 1)]
-    encoded = sparse.encode_terms(parsed, dictionary, sparse.validate_dictionary(dictionary))
+    encoded = sparse.encode_terms(parsed, dictionary)
     vectors = {d: v for d, v in rows_of(sparse.build_doc_vectors(encoded))}
     assert vectors[2] == ((0, 3.0), (1, 1.0)) and vectors[6] == ((3, 5.0),) and 1 in vectors
 

@@ -45,8 +45,9 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
     asked = table.select(F.col("bits").alias("asker"), "half", F.col("key"), F.explode(ball).alias("bit")).select(
         "asker", "half", F.col("key").bitwiseOR(F.col("bit")).alias("key"))
     apart = F.bit_count(F.col("asker").bitwiseXOR(F.col("bits")))
+    # The planner doesn't count the exploded rows, and would broadcast them.
     return (
-        asked.join(table, ["half", "key"]).where((F.col("asker") != F.col("bits")) & (apart <= max_bits))
+        asked.join(table.hint("merge"), ["half", "key"]).where((F.col("asker") != F.col("bits")) & (apart <= max_bits))
         .select(F.least("asker", "bits").alias("a"), F.greatest("asker", "bits").alias("b")).distinct()
     )
 

@@ -8,6 +8,8 @@ placeholders cost little. A random key can't be shortened.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -69,13 +71,19 @@ def scan_text(text: str | None) -> tuple[list[str], list[int], list[int], list[f
 
     rated = [(*f, rate(f[1], f[2])) for f in found]
     if any(w in lower for w in _SENSITIVE_PARTS):
+        # Where known findings begin, and the furthest end up to each of them.
         known = sorted((a, b) for _, a, b in found)
+        begins, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
         seen = -1
         for mark in _SENSITIVE.finditer(text):
             for m in _STRING.finditer(text, mark.end(), mark.end() + SENSITIVE_CHARS + 1):
+                if m.start() < seen:
+                    continue
                 # The window only says where a candidate begins; it is taken whole.
                 a, b = _STRING.match(text, m.start()).span()
-                if a < seen or any(a < y and x < b for x, y in known):
+                before = bisect_left(begins, b)
+                if before and ends[before - 1] > a:
+                    seen = min(b, ends[before - 1])  # what follows the known finding may be another
                     continue
                 seen = b
                 if (rating := rate(a, b)) >= MIN_NOVELTY:

@@ -132,15 +132,21 @@ def reject_questions(pieces: DataFrame, required: Sequence[str] = ("id", "topic"
     return checked.where(F.col("reason").isNotNull()).select(*pieces.columns, "reason")
 
 
-def extract_topics(pieces: DataFrame) -> DataFrame:
-    """(id, topic) of every accepted piece; repeated ids give several rows."""
+def extract_topics(pieces: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(id, topic) and the `keep` columns of every accepted piece; repeated ids give several rows."""
     checked = check_questions(pieces, ("id", "topic"))
-    return checked.where(F.col("reason").isNull()).select("id", "topic")
+    return checked.where(F.col("reason").isNull()).select("id", "topic", *keep)
 
 
-def question_topics(topics: DataFrame) -> DataFrame:
-    """(id, topic): one topic per question, the greatest in binary order."""
-    return topics.groupBy("id").agg(F.max("topic").alias("topic"))
+def question_topics(topics: DataFrame, latest_by: Sequence[str] = ()) -> DataFrame:
+    """(id, topic): one topic per question, the greatest in binary order.
+
+    With latest_by, it is the topic of the row that comes last by these columns
+    (nulls first), such as the line and piece number of an export; of rows that
+    tie, the greatest topic.
+    """
+    last = F.max(F.struct(*latest_by, "topic"))["topic"]
+    return topics.groupBy("id").agg(last.alias("topic"))
 
 
 def extract_content(pieces: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from quizlens.config import run_folder
 from quizlens.functions.strings import tokens as token_array
+from quizlens.sources.text import save_table
 
 # monotonically_increasing_id keeps the partition index above this many bits.
 _ROW_BITS = 33
@@ -47,8 +50,12 @@ def term_counts(lines: DataFrame, text_col: str = "value", doc_col: str = "doc_i
     holding a large share of the text is spread over many tasks. Document
     lengths come from those counts; joining them back is left to adaptive
     execution, which broadcasts them when small and splits a dominant document.
+    text_col may also be an array of tokens made beforehand, for languages that
+    don't part words by spaces. Null tokens don't count.
     """
-    words = lines.select(doc_col, F.explode(token_array(F.col(text_col))).alias("term"))
+    ready = isinstance(lines.schema[text_col].dataType, ArrayType)
+    words = lines.select(doc_col, F.explode(text_col if ready else token_array(F.col(text_col))).alias("term"))
+    words = words.where("term is not null") if ready else words
     counted = words.groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("count"))
     lengths = counted.groupBy(doc_col).agg(F.sum("count").alias("doc_tokens"))
     return counted.join(lengths, doc_col)
@@ -68,12 +75,12 @@ def tf_idf_from_counts(counts: DataFrame, n_docs: int, doc_col: str = "doc_id")
 
 
 def tf_idf(lines: DataFrame, text_col: str = "value", doc_col: str = "doc_id") -> DataFrame:
-    """TF-IDF weights of every (document, term) pair of the text.
+    """TF-IDF weights of every (document, term) pair of the text, or of arrays of tokens.
 
-    The term counts are checkpointed to the shared checkpoint folder, so the
-    text is tokenized once and the document count reads the stored counts.
+    The term counts are stored in the shared checkpoint folder, so the text is
+    tokenized once and the document count reads one column of them.
     """
-    counts = term_counts(lines, text_col, doc_col).checkpoint(eager=True)
+    counts = save_table(term_counts(lines, text_col, doc_col), run_folder(lines.sparkSession, "term-counts"))
     n_docs = counts.select(doc_col).distinct().count()
     return tf_idf_from_counts(counts, n_docs, doc_col)
 

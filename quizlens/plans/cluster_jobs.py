@@ -115,17 +115,23 @@ def changed_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cosine.changed_centroids(seeds, updated)
 
 
-def _fit(spark: SparkSession, data_dir: str, out: str):
+def _fit(spark: SparkSession, data_dir: str, folder: str, k: int = K, seed: int = SEED, max_passes: int = MAX_PASSES):
+    """The vectors and their fit, with its history under `folder`; a fit begun there goes on after its last pass."""
     vectors = prepare_vectors(text_jobs.encoded_vectors(spark, data_dir))
-    seeds = _seeds(spark, data_dir, vectors.long)
-    history = IterationHistory(spark, f"{out}/centroid_history")
-    return vectors, fit_cosine_kmeans(vectors, seeds, history, MAX_PASSES)
+    history = IterationHistory(spark, f"{folder}/centroid_history")
+    seeds = None if 0 in history.iterations() else _seeds(spark, data_dir, vectors.long, k, seed)
+    return vectors, fit_cosine_kmeans(vectors, seeds, history, max_passes)
 
 
-def fit_cosine_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final centroids of cosine k-means with the number of passes run."""
+def fit_cosine_kmeans_job(spark: SparkSession, data_dir: str, state_dir: str | None = None, k: int = K, seed: int = SEED,
+                          max_passes: int = MAX_PASSES) -> DataFrame:
+    """Final centroids of cosine k-means with the number of passes run.
+
+    With a state_dir, a job started again resumes after the last stored pass.
+    Use one for each set of tables, k and seed.
+    """
     out = run_folder(spark, "fit_cosine_kmeans")
-    vectors, fit = _fit(spark, data_dir, out)
+    vectors, fit = _fit(spark, data_dir, state_dir or out, k, seed, max_passes)
     final = fit.centroids.select("cluster_id", "term_id", "weight", F.lit(fit.passes).alias("passes"))
     stored = text.save_table(final, f"{out}/final_centroids", "overwrite")
     text.write_pairs(text_jobs.export_centroids(stored), f"{out}/final_centroids_text", "key", "value", "overwrite")
@@ -141,10 +147,14 @@ def save_centroid_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.history.read_all().select("iteration", "cluster_id", "term_id", "weight")
 
 
-def cluster_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's label against the fitted centroids; writes the labels table."""
+def cluster_documents_job(spark: SparkSession, data_dir: str, state_dir: str | None = None, k: int = K, seed: int = SEED,
+                          max_passes: int = MAX_PASSES) -> DataFrame:
+    """Every document's label against the fitted centroids; writes the labels table.
+
+    The fit resumes from state_dir, as in fit_cosine_kmeans_job.
+    """
     out = run_folder(spark, "cluster_documents")
-    vectors, fit = _fit(spark, data_dir, out)
+    vectors, fit = _fit(spark, data_dir, state_dir or out, k, seed, max_passes)
     labels = text.save_table(assign(vectors, fit.centroids), f"{out}/labels", "overwrite")
     vectors.release()
     return labels

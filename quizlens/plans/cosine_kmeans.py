@@ -58,12 +58,13 @@ class CosineFit:
     history: IterationHistory
 
 
-def fit_cosine_kmeans(vectors: PreparedVectors, seeds: DataFrame, history: IterationHistory,
+def fit_cosine_kmeans(vectors: PreparedVectors, seeds: DataFrame | None, history: IterationHistory,
                       max_passes: int = 6) -> CosineFit:
     """Run passes until two successive passes give equal centroids or max_passes have run.
 
     Iteration 0 of the history holds the seeds, iteration p the centroids of
-    pass p. The first pass is never compared with the seeds.
+    pass p. The first pass is never compared with the seeds. A history that has
+    its iteration 0 needs no seeds.
     """
     if max_passes < 1:
         raise ValueError("max_passes must be at least 1")

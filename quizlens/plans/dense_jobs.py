@@ -132,16 +132,21 @@ def centroid_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense.centroid_shift(centre_table, new, THRESHOLD)
 
 
-def _fit(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DenseFit]:
+def _fit(spark: SparkSession, data_dir: str, folder: str, threshold: float = THRESHOLD,
+         max_passes: int = MAX_PASSES) -> tuple[DataFrame, DenseFit]:
     lines, start, _ = _inputs(spark, data_dir)
     points = dense.read_dense_points(lines, len(start[0][1]))
-    return points, fit_dense_kmeans(points, start, out, THRESHOLD, MAX_PASSES)
+    return points, fit_dense_kmeans(points, start, folder, threshold, max_passes)
 
 
-def fit_dense_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted centres: those that went into the last pass, those it computed, passes and shift."""
+def fit_dense_kmeans_job(spark: SparkSession, data_dir: str, state_dir: str | None = None, threshold: float = THRESHOLD,
+                         max_passes: int = MAX_PASSES) -> DataFrame:
+    """Fitted centres: those that went into the last pass, those it computed, passes and shift.
+
+    With a state_dir, a job started again resumes from the centres stored there.
+    """
     out = run_folder(spark, "fit_dense_kmeans")
-    _, fit = _fit(spark, data_dir, out)
+    _, fit = _fit(spark, data_dir, state_dir or out, threshold, max_passes)
     return text.save_table(fit.frame(spark), f"{out}/fit")
 
 

@@ -162,12 +162,15 @@ def associate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def upsert_mistake_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each question's joined mistake-and-topic string into the cell table 'types'."""
+def upsert_mistake_cells_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Upsert each question's joined mistake-and-topic string into the cell table 'types'.
+
+    The table lies in state_dir, where later runs find its cells, or else in a fresh folder.
+    """
     out = run_folder(spark, "upsert_mistake_cells")
     assoc = exam.associate(exam.count_pairs(_counts(spark, data_dir)), exam.topic_pairs(_topics(spark, data_dir)))
     cells = text.save_table(exam.mistake_cells(assoc), f"{out}/cells.parquet")
-    table = SnapshotTable(spark, f"{out}/types", ["row_key"], CELL_SCHEMA)
+    table = SnapshotTable(spark, f"{state_dir or out}/types", ["row_key"], CELL_SCHEMA)
     return table.upsert(cells)
 
 

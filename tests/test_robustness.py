@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quizlens.functions.json import parse_object
 from quizlens.operators import dense, exam, sparse
+from quizlens.operators import text as textops
 from quizlens.plans import cluster_jobs, dense_jobs, exam_jobs, text_jobs
 from quizlens.sources import text
 from quizlens.sources.history import IterationHistory
@@ -105,3 +106,43 @@ def test_days_are_utc_in_any_session(spark):
         assert exam.daily_mistakes(log).first().day == datetime.date(2026, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_fit_started_again_goes_on_from_its_state(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    whole = rows_of(cluster_jobs.fit_cosine_kmeans_job(spark, tables, k=4, seed=7, max_passes=3))
+    cluster_jobs.fit_cosine_kmeans_job(spark, tables, scratch, k=4, seed=7, max_passes=1)
+    first = IterationHistory(spark, f"{scratch}/centroid_history")
+    assert first.iterations() == [0, 1]
+    assert rows_of(cluster_jobs.fit_cosine_kmeans_job(spark, tables, scratch, k=4, seed=7, max_passes=3)) == whole
+
+    dense_whole = dense_jobs.fit_dense_kmeans_job(spark, tables, max_passes=4).first()
+    dense_jobs.fit_dense_kmeans_job(spark, tables, f"{scratch}/dense", max_passes=2)
+    again = dense_jobs.fit_dense_kmeans_job(spark, tables, f"{scratch}/dense", max_passes=4).first()
+    assert again.passes == dense_whole.passes and again.center == pytest.approx(dense_whole.center)
+
+
+def test_a_stream_job_started_again_reads_only_new_lines(spark, scratch):
+    def add(*rows):
+        spark.createDataFrame(rows, "line_id long, doc_id long, value string").write.mode("append").parquet(
+            f"{scratch}/tables/text_lines.parquet")
+
+    count = lambda: {r.word: r.n for r in stream_jobs.stream_word_count_job(spark, f"{scratch}/tables", f"{scratch}/state").collect()}
+    add((1, 1, "a b a"))
+    assert count() == {"a": 2, "b": 1}
+    assert count() == {"a": 2, "b": 1}
+    add((2, 1, "b c"))
+    assert count() == {"a": 2, "b": 2, "c": 1}
+
+
+def test_latest_topic_by_order_columns(spark):
+    rows = spark.createDataFrame([(1, "z", 1), (1, "a", 2), (2, "b", None), (2, "a", 0), (3, "a", 5), (3, "b", 5)],
+                                 "id int, topic string, line_no int")
+    assert rows_of(exam.question_topics(rows)) == [(1, "z"), (2, "b"), (3, "b")]
+    assert rows_of(exam.question_topics(rows, ["line_no"])) == [(1, "a"), (2, "a"), (3, "b")]
+
+
+def test_tf_idf_of_ready_tokens_equals_that_of_text(spark):
+    lines = spark.createDataFrame([(1, "法 学 法"), (2, "法 a"), (3, ""), (4, None)], "doc_id long, value string")
+    tokens = lines.withColumn("value", F.concat(F.split("value", " +"), F.array(F.lit(None).cast("string")))).where("doc_id < 3")
+    assert rows_of(textops.tf_idf(tokens)) == rows_of(textops.tf_idf(lines))

@@ -1,9 +1,8 @@
 """Benchmark decontamination: find benchmark passages in documents with one Aho-Corasick automaton.
 
-Texts are normalised to lower-case words, and each word of the benchmark is one
-character of the automaton's alphabet. Each window of consecutive benchmark words
-is a pattern, and a document is read once, whatever the number of patterns. Matches
-are mapped back to places in the original text.
+Texts are normalised to lower-case words parted by single spaces. Each window of
+consecutive benchmark words is a pattern, and a document is read once, whatever
+the number of patterns. Matches are mapped back to places in the original text.
 """
 
 from __future__ import annotations
@@ -12,15 +11,16 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizlens.llm.common import per_text, stored, without
 
 WINDOW_WORDS = 10
-# Benchmark text held by one automaton. It bounds a task's memory (each word begins a
-# window) and keeps the distinct words below the number of characters there are.
-BLOCK_BYTES = 2 << 20
+# Benchmark text held by one automaton. Each word begins a window of its own, so an
+# automaton takes some hundred times the memory of its text.
+BLOCK_BYTES = 1 << 20
 
 # Words are runs of ASCII letters and digits and of all other characters beyond
 # ASCII. On UTF-8 bytes: capitals to small letters, other ASCII to a space.
@@ -37,45 +37,48 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
 
 
-def patterns_of(items: list[tuple[str, str | None]],
-                window_words: int) -> tuple[dict[bytes, str], dict[str, list[str]]]:
-    """The character that stands for each word of the items, and every window of them with the items that hold it.
+def _line(words: list[bytes]) -> str:
+    # One character per byte: matching needs no more, and offsets stay simple.
+    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+
+
+def patterns_of(items: list[tuple[str, str | None]], window_words: int) -> dict[str, tuple[int, list[str]]]:
+    """Every window of the items' words, with its length and the items that hold it.
 
     An item shorter than a window is one window; an item without words has none.
     """
-    letters: dict[bytes, str] = {}
-    held: dict[str, set[str]] = {}
+    held: dict[str, tuple[int, set[str]]] = {}
     for item, text in items:
         words = words_of(text)
-        for w in words:
-            if w not in letters:
-                n = len(letters) + 1
-                letters[w] = chr(n if n < 0xD800 else n + 0x800)  # surrogates aren't characters
-        line = "".join(letters[w] for w in words)
-        for at in range(max(len(line) - window_words, 0) + 1 if line else 0):
-            held.setdefault(line[at:at + window_words], set()).add(item)
-    return letters, {window: sorted(ids) for window, ids in held.items()}
+        for at in range(max(len(words) - window_words, 0) + 1 if words else 0):
+            window = words[at:at + window_words]
+            held.setdefault(_line(window), (len(window), set()))[1].add(item)
+    return {line: (n, sorted(ids)) for line, (n, ids) in held.items()}
 
 
-def _scanner(letters: dict[bytes, str], windows: dict[str, list[str]]):
+def _scanner(patterns: dict[str, tuple[int, list[str]]]):
     automaton = ahocorasick.Automaton()
-    for window, ids in windows.items():
-        automaton.add_word(window, (len(window), ids))
-    if windows:
+    for line, value in patterns.items():
+        automaton.add_word(line, value)
+    if patterns:
         automaton.make_automaton()
-    letter = letters.get
 
     def scan(text: str | None) -> tuple:
         words = words_of(text)
-        if not words or not windows:
+        if not words or not patterns:
             return len(words), [], [], [], [], []
-        found, items = [], set()
-        for last, (size, ids) in automaton.iter("".join([letter(w, "\0") for w in words])):
-            found.append((last - size + 1, last))
+        line = _line(words)
+        ends, sizes, items = [], [], set()
+        for end, (size, ids) in automaton.iter(line):
+            ends.append(end)
+            sizes.append(size)
             items.update(ids)
-        if not found:
+        if not ends:
             return len(words), [], [], [], [], []
-        runs = merged_runs(found)
+        spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
+        last = np.searchsorted(spaces, ends) - 1
+        first = last - np.array(sizes) + 1
+        runs = merged_runs(zip(first.tolist(), last.tolist()))
         places = [m.span() for m in _WORD.finditer(text)]
         return (len(words), [a for a, _ in runs], [b for _, b in runs], [places[a][0] for a, _ in runs],
                 [places[b][1] for _, b in runs], sorted(items))
@@ -128,11 +131,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
             out = stored(out, "benchmark-block")
         patterns = patterns_of(block, window_words)
         name = f"_found{len(found)}"
-        out = out.withColumn(name, per_text(lambda p=patterns: _scanner(*p), FOUND)("text"))
+        out = out.withColumn(name, per_text(lambda p=patterns: _scanner(p), FOUND)("text"))
         found.append(name)
     if not found:
         found = ["_found0"]
-        out = out.withColumn("_found0", per_text(lambda: _scanner({}, {}), FOUND)("text"))
+        out = out.withColumn("_found0", per_text(lambda: _scanner({}), FOUND)("text"))
     if len(found) == 1:
         out = out.withColumnRenamed("_found0", "_found")
     else:

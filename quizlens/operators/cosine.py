@@ -58,17 +58,24 @@ def seed_centroids(long: DataFrame, numbered: DataFrame, key_col: str = "term_id
 
 def assign_cosine(long: DataFrame, norms: DataFrame, centroids: DataFrame, doc_col: str = "doc_id",
                   key_col: str = "term_id") -> DataFrame:
-    """(doc, cluster_id) for every document of `norms` by the assignment rule.
+    """(doc, cluster_id) for every document of `norms` by the assignment rule (see nearest_centroids)."""
+    return nearest_centroids(long, norms, centroids, doc_col, key_col).select(doc_col, "cluster_id")
+
+
+def nearest_centroids(long: DataFrame, norms: DataFrame, centroids: DataFrame, doc_col: str = "doc_id",
+                      key_col: str = "term_id") -> DataFrame:
+    """(doc, cluster_id, similarity) for every document of `norms` by the assignment rule.
 
     The centroids join as one row per term with a weight for each cluster, so a
     document entry gives one joined row, and each document one sum per cluster.
     `long` and `norms` should share a hash partitioning on the document. While the
     centroids are small enough for Spark to broadcast, all of it then runs inside
     those partitions. Without centroids every document gets cluster 0.
+    A document that gets cluster 0 for want of a similar centroid has similarity 0.
     """
     lengths = sorted((r["cluster_id"], r["norm"]) for r in vector_norms(centroids, "cluster_id").collect())
     if not lengths:
-        return norms.select(doc_col, F.lit(0).alias("cluster_id"))
+        return norms.select(doc_col, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("similarity"))
     by_term = centroids.groupBy(key_col).agg(*[
         F.sum(F.when(F.col("cluster_id") == cid, F.col("weight"))).alias(f"_w{i}") for i, (cid, _) in enumerate(lengths)])
     dots = long.join(by_term, key_col).groupBy(doc_col).agg(*[
@@ -80,7 +87,8 @@ def assign_cosine(long: DataFrame, norms: DataFrame, centroids: DataFrame, doc_c
 
     best = F.array_max(F.array(*[scored(i, cid, length) for i, (cid, length) in enumerate(lengths)]))
     labels = norms.join(dots, doc_col, "left").select(doc_col, best.alias("_best"))
-    return labels.select(doc_col, F.coalesce(-F.col("_best.neg_id"), F.lit(0)).cast("int").alias("cluster_id"))
+    return labels.select(doc_col, F.coalesce(-F.col("_best.neg_id"), F.lit(0)).cast("int").alias("cluster_id"),
+                         F.coalesce("_best.sim", F.lit(0.0)).alias("similarity"))
 
 
 def round_weight(col):

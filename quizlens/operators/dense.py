@@ -79,8 +79,11 @@ def parse_centres(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_dense_centroids(lines: DataFrame) -> DataFrame:
-    """(cluster_id, center) from the centre file; fails on unreadable, repeated or ragged lines."""
-    parsed = parse_centres(lines)
+    """(cluster_id, center) from the centre file; fails on unreadable, conflicting or ragged lines.
+
+    Lines with the same id and coordinates are one centre.
+    """
+    parsed = parse_centres(lines).dropDuplicates(["cluster_id", "center", "ok"])
     stats = parsed.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(~F.col("ok"), 1).otherwise(0)).alias("bad"),
@@ -92,7 +95,7 @@ def read_dense_centroids(lines: DataFrame) -> DataFrame:
         bad = parsed.where(~F.col("ok")).select("line").first()["line"]
         raise ValueError(f"unreadable or non-finite centre line: {bad!r}")
     if stats["ids"] != stats["n"]:
-        raise ValueError("a centre id occurs more than once")
+        raise ValueError("a centre id occurs with different coordinates")
     if stats["min_dim"] != stats["max_dim"]:
         raise ValueError(f"centres differ in length ({stats['min_dim']} to {stats['max_dim']} coordinates)")
     return parsed.select("cluster_id", "center")

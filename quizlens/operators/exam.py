@@ -149,6 +149,41 @@ def question_topics(topics: DataFrame, latest_by: Sequence[str] = ()) -> DataFra
     return topics.groupBy("id").agg(last.alias("topic"))
 
 
+def current_questions(questions: DataFrame, order: Sequence[str] = ("line_no", "piece_no")) -> DataFrame:
+    """The last record of each question id by the `order` columns, and how many records the id has.
+
+    `questions` are parse_questions rows; those without an id are left out. The
+    record is taken whole: a field it lacks isn't filled from an earlier one.
+    """
+    names = [name for name, _, _ in QUESTION_FIELDS]
+    grouped = questions.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(F.struct(*order, *names[1:])).alias("_last"), F.count(F.lit(1)).alias("records"))
+    return grouped.select("id", *[F.col(f"_last.{name}") for name in names[1:]], "records")
+
+
+def topic_history(topics: DataFrame) -> DataFrame:
+    """(id, edit_no, line_no, piece_no, topic, previous_topic): each question's topics in export order.
+
+    `topics` are extract_topics rows with line_no and piece_no. previous_topic is
+    null for the first record of a question.
+    """
+    edits = Window.partitionBy("id").orderBy("line_no", "piece_no", "topic")
+    return topics.select(
+        "id", (F.row_number().over(edits) - 1).alias("edit_no"), "line_no", "piece_no", "topic",
+        F.lag("topic").over(edits).alias("previous_topic"))
+
+
+def question_term_lists(questions: DataFrame) -> DataFrame:
+    """(id, terms): each question's Chinese characters and runs of ASCII letters and digits, in order.
+
+    Markup tags and character entities count as spaces. Questions without
+    content are left out.
+    """
+    plain = F.regexp_replace(F.regexp_replace("content", "<[^>]*>", " "), "&[A-Za-z0-9#]+;", " ")
+    terms = F.regexp_extract_all(plain, F.lit("[\u4E00-\u9FFF]|[A-Za-z0-9]+"), 0)
+    return questions.where(F.col("content").isNotNull()).select("id", terms.alias("terms"))
+
+
 def extract_content(pieces: DataFrame) -> DataFrame:
     """(id, content) of every piece whose id is an integer and content a string."""
     checked = check_questions(pieces, ("id", "content"))
@@ -260,6 +295,45 @@ def topic_mistake_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def account_weak_topics(log: DataFrame, topics: DataFrame, line_col: str = "line") -> DataFrame:
+    """(account, topic, mistakes, questions): the topics that each account's mistakes fall on.
+
+    The account is the text before a line's first TAB; lines without one are
+    left out. `topics` are topics_by_qid rows; ids without a topic count under a
+    null one. Mistakes are summed by account and question before the join.
+    """
+    lines = log.where(F.contains(F.col(line_col), F.lit("\t"))).withColumn("account", F.substring_index(line_col, "\t", 1))
+    missed = extract_question_ids(lines, line_col, ("account",)).groupBy("account", "qid").agg(F.count(F.lit(1)).alias("n"))
+    return missed.join(topics, "qid", "left").groupBy("account", "topic").agg(
+        F.sum("n").alias("mistakes"), F.count(F.lit(1)).alias("questions"))
+
+
+def chosen_answers(log: DataFrame, line_col: str = "line") -> DataFrame:
+    """(qid, answer, chosen): how often each answer was given, over all complete entries of the log.
+
+    An entry is a brace-free stretch in braces that reads as a JSON object with a
+    text or 64-bit integer qid and a text answer. All else is skipped.
+    """
+    entries = log.select(F.explode(F.regexp_extract_all(F.col(line_col), F.lit(r"\{[^{}]*\}"), 0)).alias("entry"))
+    parsed = entries.select(F.try_parse_json("entry").alias("_v"))
+    qid = F.coalesce(J.typed_field(F.col("_v"), "$.qid", "string"),
+                     J.typed_field(F.col("_v"), "$.qid", "bigint").cast("string"))
+    answers = parsed.select(qid.alias("qid"), J.typed_field(F.col("_v"), "$.answer", "string").alias("answer"))
+    return answers.where("qid != '' and answer is not null").groupBy("qid", "answer").agg(F.count(F.lit(1)).alias("chosen"))
+
+
+def answer_choice_report(chosen: DataFrame, questions: DataFrame) -> DataFrame:
+    """(qid, answer, chosen, share, correct): each answer's share of its question's entries, and whether it is right.
+
+    `questions` are current_questions rows. correct is null for an unknown
+    question or one without an answer.
+    """
+    right = questions.select(F.col("id").cast("string").alias("qid"), F.col("answer").alias("_right"))
+    share = F.col("chosen") / F.sum("chosen").over(Window.partitionBy("qid"))
+    return chosen.withColumn("share", share).join(right, "qid", "left").select(
+        "qid", "answer", "chosen", "share", (F.col("answer") == F.col("_right")).alias("correct"))
+
+
 def mistake_cells(joined: DataFrame, key_col: str = "key", value_col: str = "joined",
                   family: str = "mistakes", qualifier: str = "count") -> DataFrame:
     """Wide-column cells (row_key, family, qualifier, value) from joined strings."""

@@ -10,13 +10,13 @@ dictionary itself.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quizlens.config import run_folder
-from quizlens.operators import cosine, sparse, term_vectors
+from quizlens.operators import cosine, exam, sparse, term_vectors
 from quizlens.operators import text as textops
-from quizlens.plans import text_jobs
+from quizlens.plans import exam_jobs, text_jobs
 from quizlens.plans.cosine_kmeans import assign, fit_cosine_kmeans, prepare_vectors
 from quizlens.sources import text
 from quizlens.sources.history import IterationHistory
@@ -169,9 +169,40 @@ def cluster_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def compare_cluster_counts_job(spark: SparkSession, data_dir: str, counts: tuple[int, ...] = (5, 10, 20)) -> DataFrame:
+    """(k, passes, clusters, mean_similarity): a fit for each number of clusters, to choose k.
+
+    mean_similarity is that of the documents with the centroids they are labelled with.
+    """
+    out = run_folder(spark, "compare_cluster_counts")
+    vectors = prepare_vectors(text_jobs.encoded_vectors(spark, data_dir))
+    for k in counts:
+        seeds = _seeds(spark, data_dir, vectors.long, k)
+        fit = fit_cosine_kmeans(vectors, seeds, IterationHistory(spark, f"{out}/k={k}/centroid_history"), MAX_PASSES)
+        summary = cosine.nearest_centroids(vectors.long, vectors.norms, fit.centroids).agg(
+            F.count_distinct("cluster_id").cast("int").alias("clusters"), F.avg("similarity").alias("mean_similarity"))
+        summary.select(F.lit(k).alias("k"), F.lit(fit.passes).alias("passes"), "clusters", "mean_similarity") \
+            .write.mode("append").parquet(f"{out}/summary")
+    vectors.release()
+    return spark.read.parquet(f"{out}/summary")
+
+
+def cluster_keywords(centroids: DataFrame, dictionary: DataFrame, n: int = 10) -> DataFrame:
+    """(cluster_id, rank, term, weight): the n weightiest terms of each centroid, ties by term."""
+    terms = dictionary.groupBy("term_id").agg(F.min("term").alias("term"))
+    rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.col("weight").desc(), "term"))
+    ranked = centroids.join(terms, "term_id").withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= n).select("cluster_id", "rank", "term", "weight")
+
+
+def cluster_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten weightiest terms of each fitted cluster."""
+    return cluster_keywords(fit_cosine_kmeans_job(spark, data_dir), text_jobs.dictionary(spark, data_dir)[0])
+
+
 def cluster_texts(spark: SparkSession, lines: DataFrame, out: str, k: int = K, seed: int = SEED,
                   max_passes: int = MAX_PASSES) -> DataFrame:
-    """(doc_id, cluster_id) for every document with a token, from raw text lines.
+    """(doc_id, cluster_id) for every document with a token, from raw text lines or arrays of tokens.
 
     Writes the weight table, the dictionary, the document vectors, the
     centroid history and the labels under `out`.
@@ -197,6 +228,13 @@ def cluster_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_texts(spark, text_jobs.text_lines(spark, data_dir), run_folder(spark, "cluster_texts"))
 
 
+def cluster_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, cluster_id): the banked questions grouped by the wording of their latest content."""
+    lists = exam_jobs.question_term_lists(spark, data_dir).select(F.col("id").alias("doc_id"), F.col("terms").alias("value"))
+    labels = cluster_texts(spark, lists, run_folder(spark, "cluster_questions"))
+    return labels.select(F.col("doc_id").alias("id"), "cluster_id")
+
+
 # ---------------------------------------------------------------- term-keyed vectors
 
 
@@ -242,3 +280,21 @@ def assign_term_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = text.save_table(result, f"{out}/labels.parquet")
     text.write_pairs(stored, f"{out}/labels", "id", "cluster_id")
     return stored
+
+
+def cluster_topic_profile(labels: DataFrame, topics: DataFrame) -> DataFrame:
+    """(cluster_id, topic, questions, share): the topics of the questions in each cluster.
+
+    A question counts once in every cluster that one of its lines is labelled
+    with, under a null topic if it has none.
+    """
+    members = labels.select("cluster_id", "id").distinct()
+    counted = members.join(topics, "id", "left").groupBy("cluster_id", "topic").agg(F.count(F.lit(1)).alias("questions"))
+    share = F.col("questions") / F.sum("questions").over(Window.partitionBy("cluster_id"))
+    return counted.withColumn("share", share)
+
+
+def cluster_topic_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics each cluster of question vectors stands for."""
+    topics = exam.question_topics(exam.extract_topics(exam_jobs.bank_pieces(spark, data_dir)))
+    return cluster_topic_profile(assign_term_vectors_job(spark, data_dir), topics)

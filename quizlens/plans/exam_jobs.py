@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quizlens.config import run_folder
 from quizlens.operators import exam
+from quizlens.operators.text import tf_idf
 from quizlens.sources import text
 from quizlens.sources.keyed import SnapshotTable
 
@@ -60,11 +61,11 @@ def _write_rejects(checked: DataFrame, path: str) -> None:
     checked.where(F.col("reason").isNotNull()).select("line_no", "piece_no", "record", "reason").write.parquet(path)
 
 
-def _stored_topics(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def _stored_topics(spark: SparkSession, data_dir: str, out: str, latest_by: tuple[str, ...] = ()) -> DataFrame:
     checked = _checked_pieces(spark, data_dir, ("id", "topic"))
     _write_rejects(checked, f"{out}/rejected_questions.parquet")
-    accepted = checked.where(F.col("reason").isNull()).select("id", "topic")
-    topics = text.save_table(exam.question_topics(accepted), f"{out}/question_topics.parquet")
+    accepted = checked.where(F.col("reason").isNull()).select("id", "topic", *latest_by)
+    topics = text.save_table(exam.question_topics(accepted, latest_by), f"{out}/question_topics.parquet")
     checked.unpersist()
     return topics
 
@@ -221,3 +222,46 @@ def top_missed_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_content_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the content job sets aside: not one JSON object, or id or content absent or mistyped."""
     return exam.reject_questions(bank_pieces(spark, data_dir), ("id", "content"))
+
+
+def _current_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exam.current_questions(exam.parse_questions(bank_pieces(spark, data_dir)))
+
+
+def current_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of each banked question; records without a readable id are stored aside."""
+    out = run_folder(spark, "current_questions")
+    exam.reject_questions(bank_pieces(spark, data_dir), ("id",)).write.parquet(f"{out}/rejected_questions.parquet")
+    return _current_questions(spark, data_dir)
+
+
+def topic_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic a question has had, in export order."""
+    return exam.topic_history(exam.extract_topics(bank_pieces(spark, data_dir), ("line_no", "piece_no")))
+
+
+def latest_question_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's topic as last exported; rejected records are stored aside."""
+    return _stored_topics(spark, data_dir, run_folder(spark, "latest_question_topics"), ("line_no", "piece_no"))
+
+
+def account_weak_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics that each practice account's mistakes fall on."""
+    topics = exam.topics_by_qid(exam.extract_topics(bank_pieces(spark, data_dir)))
+    return exam.account_weak_topics(text.read_table(spark, data_dir, "answer_log"), topics)
+
+
+def answer_choice_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each answer of a question was chosen, and whether it is the right one."""
+    chosen = exam.chosen_answers(text.read_table(spark, data_dir, "answer_log"))
+    return exam.answer_choice_report(chosen, _current_questions(spark, data_dir))
+
+
+def question_term_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, terms) of every banked question's latest content."""
+    return exam.question_term_lists(_current_questions(spark, data_dir))
+
+
+def question_term_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weights of the terms of each question's text."""
+    return tf_idf(question_term_lists(spark, data_dir), "terms", "id")

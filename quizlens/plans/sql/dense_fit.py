@@ -18,7 +18,7 @@ points AS (
       AND list_bool_and(list_transform(f, lambda x: isfinite(CAST(x AS DOUBLE))))
 ), centre_fields AS (SELECT string_split(replace(line, chr(9), ' '), ' ') AS f FROM point_centroids),
 e0 AS (
-    SELECT CAST(f[1] AS INTEGER) AS cluster_id, list_transform(f[2:], lambda x: CAST(x AS DOUBLE)) AS center
+    SELECT DISTINCT CAST(f[1] AS INTEGER) AS cluster_id, list_transform(f[2:], lambda x: CAST(x AS DOUBLE)) AS center
     FROM centre_fields
 )"""
 

@@ -20,7 +20,8 @@ from quizlens.llm.common import per_text, without
 KINDS = ("assign", "access", "hex", "novel")
 MIN_NOVELTY = 0.7
 CONTEXT_CHARS = 256
-SENSITIVE_CHARS = 48
+SENSITIVE_CHARS = 48  # from a sensitive word, or the string before, to the start of the next string
+MIN_CHARS = 16
 
 # Names and placeholders that code puts where a credential could stand.
 IDENTIFIERS = (
@@ -37,7 +38,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SENSITIVE = re.compile(r"authorization|bearer|credential|private[_ -]?key|access[_ -]?key|passphrase|signature|password|"
                         r"passwd|secret|token|api[_ -]?key", _CASE_FREE)
-_STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_CHARS},}}")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _SENSITIVE_PARTS = (*_ASSIGN_WORDS, "authorization", "bearer", "credential", "key", "passphrase", "signature")
 
@@ -74,12 +75,14 @@ def scan_text(text: str | None) -> tuple[list[str], list[int], list[int], list[f
         # Where known findings begin, and the furthest end up to each of them.
         known = sorted((a, b) for _, a, b in found)
         begins, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
-        seen = -1
+        seen = 0
         for mark in _SENSITIVE.finditer(text):
-            for m in _STRING.finditer(text, mark.end(), mark.end() + SENSITIVE_CHARS + 1):
-                if m.start() < seen:
-                    continue
-                # The window only says where a candidate begins; it is taken whole.
+            if mark.end() < seen:
+                continue
+            seen = mark.end()
+            # The window only says where a candidate begins; it is taken whole. The next window opens at its end, as keys
+            # come in dotted parts and in lines.
+            while m := _STRING.search(text, seen, seen + SENSITIVE_CHARS + MIN_CHARS):
                 a, b = _STRING.match(text, m.start()).span()
                 before = bisect_left(begins, b)
                 if before and ends[before - 1] > a:
@@ -97,7 +100,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Kinds: `assign`, a value of 6 or more characters assigned to a password, secret,
     token or API key name; `access`, an access key id; `hex`, 24 or more hex digits;
-    `novel`, another string soon after a sensitive word that can't be compressed.
+    `novel`, another string soon after a sensitive word, or after another such string,
+    that can't be compressed.
     The first three are reported whatever their novelty. Offsets are characters, end
     exclusive. A null or empty text has none. A column `secrets` is replaced.
     """

@@ -1,15 +1,18 @@
 """Secret scan: known credential forms, and novel strings in sensitive places.
 
 The measure of a candidate is its novelty: the bytes zstandard needs for it when
-primed with the text around it and with common identifiers. Words, names and
-placeholders cost little. A random key can't be shortened.
+primed with the text around it and with common identifiers, against those of a
+random string in the same alphabet. Words, names and placeholders cost little.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
+from functools import lru_cache
 from itertools import accumulate
+from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -32,6 +35,10 @@ IDENTIFIERS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 1234567890 0000000000 xxxxxxxxxxxxxxxx application/json text/html utf-8"
 )
 
+# What keys are written in, smallest first: decimal, hexadecimal, base 32 or 36, and base 64.
+ALPHABETS = (digits, digits + "abcdef", digits + "ABCDEF", digits + ascii_uppercase, digits + ascii_lowercase,
+             digits + ascii_letters + "+/")
+
 _CASE_FREE = re.ASCII | re.IGNORECASE
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", _CASE_FREE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -45,14 +52,35 @@ _SENSITIVE_PARTS = (*_ASSIGN_WORDS, "authorization", "bearer", "credential", "ke
 FINDINGS = ("kind array<string>, start array<long>, end array<long>, novelty array<double>")
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes per byte of the candidate, given the surrounding text and common identifiers."""
-    data = candidate.encode("utf-8", "surrogatepass")
+def _needed(data: bytes, around: str) -> int:
+    """The bytes that data adds to a compressed text, given the surrounding text and common identifiers."""
     prime = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode("utf-8", "surrogatepass") + b"\0" * 12,
                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     squeeze = zstandard.ZstdCompressor(level=5, dict_data=prime, write_content_size=False).compress
     fill = b"\0" * 12
-    return max(0, len(squeeze(data + fill)) - len(squeeze(fill))) / max(len(data), 1)
+    return max(0, len(squeeze(data + fill)) - len(squeeze(fill)))
+
+
+@lru_cache(4096)
+def _random_needs(length: int, alphabet: str) -> int:
+    """The bytes that a random string needs, at most its length."""
+    return min(length, _needed("".join(Random(length).choices(alphabet, k=length)).encode(), ""))
+
+
+def novelty(candidate: str, around: str) -> float:
+    """Compressed bytes of the candidate, as a share of those of a random string of its length and alphabet.
+
+    Its own length wouldn't do as a measure: a long random string of hex digits
+    compresses to half of it.
+    """
+    data = candidate.encode("utf-8", "surrogatepass")
+    if not data:
+        return 0.0
+    signs = set(candidate.rstrip("="))
+    alphabet = next((a for a in ALPHABETS if signs <= set(a)), ALPHABETS[-1])
+    # Beyond this length the need of a random string grows in proportion.
+    length = min(len(data), 2048)
+    return _needed(data, around) / (_random_needs(length, alphabet) * len(data) / length)
 
 
 def scan_text(text: str | None) -> tuple[list[str], list[int], list[int], list[float]]:
@@ -84,10 +112,13 @@ def scan_text(text: str | None) -> tuple[list[str], list[int], list[int], list[f
             # come in dotted parts and in lines.
             while m := _STRING.search(text, seen, seen + SENSITIVE_CHARS + MIN_CHARS):
                 a, b = _STRING.match(text, m.start()).span()
-                before = bisect_left(begins, b)
-                if before and ends[before - 1] > a:
-                    seen = min(b, ends[before - 1])  # what follows the known finding may be another
-                    continue
+                known_at = bisect_right(ends, a)
+                if known_at < len(begins) and begins[known_at] < b:
+                    # What stands before and after a known finding may be others.
+                    if begins[known_at] - a < MIN_CHARS:
+                        seen = min(b, ends[known_at])
+                        continue
+                    b = begins[known_at]
                 seen = b
                 if (rating := rate(a, b)) >= MIN_NOVELTY:
                     rated.append(("novel", a, b, rating))

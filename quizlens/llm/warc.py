@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from quizlens.llm.common import stored
 
 RECORDS_PER_FILE = 10_000
+ARCHIVE_BYTES = 32 << 20
 VERSION = b"WARC/1."
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -32,9 +34,37 @@ def base32_sha1(value: str) -> Column:
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0,
-                   records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write one WARC record per page into gzip-compressed archives under path.
+def _pack(records_per_file: int, archive_bytes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Packs records into archives, one row each, without the zero byte that ends them."""
+
+    def archive(members: list[bytes]) -> pd.DataFrame:
+        # A gzip member ends with the high byte of its size, which is zero below 16 MB.
+        if members[-1][-1]:
+            members.append(gzip.compress(b"", mtime=0))
+        return pd.DataFrame({"value": [b"".join(members)[:-1]]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        members, size = [], 0
+        for batch in batches:
+            for head, body in zip(batch["head"], batch["body"]):
+                member = gzip.compress(b"".join((head, body, b"\r\n\r\n")), 6, mtime=0)
+                if members and (len(members) >= records_per_file or size + len(member) > archive_bytes):
+                    yield archive(members)
+                    members, size = [], 0
+                members.append(member)
+                size += len(member)
+        if members:
+            yield archive(members)
+
+    return pack
+
+
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, records_per_file: int = RECORDS_PER_FILE,
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write one WARC record per page into archives under path, each record a gzip member of its own.
+
+    An archive ends before it exceeds records_per_file or archive_bytes (packed); a
+    record larger than that has one to itself.
 
     pages needs `page_id`, `url` and `html`; the payload is the html in UTF-8, empty if
     null. Of pages with equal payloads of min_revisit_bytes or more, that with the
@@ -64,10 +94,23 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0,
         F.when(revisit, F.concat(line("WARC-Refers-To", name("last")), line("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", (F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))).cast("string")), F.lit("\r\n"))
-    body = F.when(revisit, "").otherwise(F.col("payload").cast("string"))
-    # The writer ends each record with the second of its two line breaks.
-    rows.select(F.concat(head, http, body, F.lit("\r\n")).alias("value")).write.option("lineSep", "\r\n").option(
-        "compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
+    body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
+    archives = rows.select(F.concat(head, http).cast("binary").alias("head"), body.alias("body")).mapInPandas(
+        _pack(records_per_file, archive_bytes), "value binary")
+    # Spark's text writer puts the bytes as they are, on any file system, and adds the zero byte.
+    archives.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("compression", "none").option(
+        "maxRecordsPerFile", 1).text(path)
+    _name_archives(pages.sparkSession, path)
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Name the files just written as what they are, since many tools go by the name."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for file in files.listStatus(folder):
+        old = file.getPath()
+        if old.getName().endswith(".txt") and not files.rename(old, old.suffix(".warc.gz")):
+            raise OSError(f"can't rename {old}")
 
 
 def _members(content: bytes) -> Iterator[tuple[int, bytes, str | None, int]]:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 from collections import defaultdict
 
 import pytest
@@ -77,3 +78,29 @@ def test_salvage_goes_on_at_the_next_gzip_member():
     assert names[0] == "a" and names[-1] == "c" and set(names[1:-1]) <= {"gap", "b"} and "gap" in names
     assert [r[0] for r in told(packed[0] + b"noise" + packed[2])] == ["a", "gap", "c"]
     assert [r[0] for r in told(packed[0] + packed[2][:40])][0] == "a"
+
+
+def test_a_damaged_archive_loses_one_record(spark):
+    pages = spark.createDataFrame([(i, "u", f"page {i} " * 20) for i in range(50)], "page_id long, url string, html string")
+    path = run_folder(spark, "test")
+    warc.write_archives(pages.coalesce(1), path)
+    [content] = [bytes(r.content) for r in spark.read.format("binaryFile").load(path).collect()]
+    assert len([r for r in warc.salvage(content) if not r["problem"]]) == 50
+    at = content.index(b"\x1f\x8b\x08", len(content) // 2)
+    damaged = content[:at + 30] + bytes(20) + content[at + 50:]  # damaged on purpose
+    assert len({r["record_id"] for r in warc.salvage(damaged) if not r["problem"]}) == 49
+
+
+def test_archives_are_bounded_by_bytes_and_records(spark):
+    rows = [(i, "u", random.Random(i).randbytes(5_000).hex()) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    for limits in ({"archive_bytes": 20_000}, {"records_per_file": 3}):
+        path = run_folder(spark, "test")
+        warc.write_archives(pages, path, **limits)
+        files = spark.read.format("binaryFile").load(path).collect()
+        assert len(files) >= 13 and all(r.path.endswith(".warc.gz") and r.length <= 20_000 for r in files)
+        assert sum(gzip.decompress(r.content).count(b"WARC/1.1\r\n") for r in files) == 40
+    # A record of 16 MB or more has a size whose last byte isn't zero.
+    large = run_folder(spark, "test")
+    warc.write_archives(spark.createDataFrame([(1, "u", "x" * (17 << 20))], pages.schema), large)
+    assert [(r.payload_bytes, r.problem) for r in warc.read_archives(spark, large, payloads=False).collect()] == [(17 << 20, None)]

@@ -113,6 +113,45 @@ def _name_archives(spark: SparkSession, path: str) -> None:
             raise OSError(f"can't rename {old}")
 
 
+def _unpack(content: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """The unpacked bytes of the gzip member at a place, where its reading ended, and what is wrong with it.
+
+    Of a damaged member these are all bytes up to the damage.
+    """
+    unpack, parts, used = zlib.decompressobj(wbits=31), [], start
+    while not unpack.eof and used < len(content):
+        piece, before = content[used:used + (1 << 16)], unpack.copy()
+        try:
+            parts.append(unpack.decompress(piece))
+        except zlib.error as e:
+            parts += _up_to_damage(before, piece)
+            return b"".join(parts), used + len(piece), f"damaged gzip member: {e}"
+        used += len(piece) - len(unpack.unused_data)
+    return b"".join(parts), used, None if unpack.eof else "cut off gzip member"
+
+
+def _up_to_damage(unpack, piece: bytes) -> Iterator[bytes]:
+    """What a piece that fails as a whole gives before its damage: in steps of 4 KB, then byte by byte."""
+    while True:
+        before = unpack.copy()
+        try:
+            out = unpack.decompress(piece, 4096)
+        except zlib.error:
+            break
+        yield out
+        piece = unpack.unconsumed_tail
+        if not out and not piece:
+            return
+    try:
+        for i in range(len(piece)):
+            rest = piece[i:i + 1]
+            while (out := before.decompress(rest, 1)) or before.unconsumed_tail:
+                yield out
+                rest = before.unconsumed_tail
+    except zlib.error:
+        return
+
+
 def _members(content: bytes) -> Iterator[tuple[int, bytes, str | None, int]]:
     """(offset, bytes, problem, end) of each gzip member, or of a plain archive as one.
 
@@ -128,22 +167,12 @@ def _members(content: bytes) -> Iterator[tuple[int, bytes, str | None, int]]:
             yield at, b"", "not a gzip member", start if start > 0 else len(content)
             if start < 0:
                 return
-        unpack = zlib.decompressobj(wbits=31)
-        parts, used, problem = [], start, None
-        try:
-            while not unpack.eof and used < len(content):
-                piece = content[used:used + (1 << 16)]
-                parts.append(unpack.decompress(piece))
-                used += len(piece) - len(unpack.unused_data)
-            if not unpack.eof:
-                problem = "cut off gzip member"
-        except zlib.error as e:
-            problem = f"damaged gzip member: {e}"
+        data, used, problem = _unpack(content, start)
         end = used
         if problem:
             end = content.find(_GZIP, start + 1)
             end = len(content) if end < 0 else end
-        yield start, b"".join(parts), problem, end
+        yield start, data, problem, end
         at = end
 
 

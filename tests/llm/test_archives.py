@@ -104,3 +104,20 @@ def test_archives_are_bounded_by_bytes_and_records(spark):
     large = run_folder(spark, "test")
     warc.write_archives(spark.createDataFrame([(1, "u", "x" * (17 << 20))], pages.schema), large)
     assert [(r.payload_bytes, r.problem) for r in warc.read_archives(spark, large, payloads=False).collect()] == [(17 << 20, None)]
+
+
+def names(content):
+    return [r[0] for r in told(content)]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_all_records_before_damage_in_a_member_are_kept(level):
+    made = [record(b"r%d" % i, random.Random(i).randbytes(300).hex().encode()) for i in range(60)]
+    whole = gzip.compress(b"".join(made), level, mtime=0)
+    every = [f"r{i}" for i in range(60)]
+    # Damaged on purpose, here and below.
+    assert names(whole[:-8] + b"\0" * 8) == [*every, "gap"]
+    assert names(whole[:-8] + b"\0" * 8 + gzip.compress(record(b"z", b"z"))) == [*every, "gap", "z"]
+    half = len(whole) // 2
+    got = names(whole[:half] + b"\xff" * 40 + whole[half + 40:])
+    assert got[:29] == every[:29] and "gap" in got and max(map(got.count, every)) == 1

@@ -22,6 +22,7 @@ VERSION = b"WARC/1."
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _GZIP = b"\x1f\x8b\x08"
+_START = re.compile(re.escape(_GZIP) + b"|" + re.escape(VERSION))
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n:]+:[^\r\n]*\r\n)+)\r\n")
 _HTTP = re.compile(rb"HTTP/[^\r\n]*\r\n((?:[^\r\n]+\r\n)*)\r\n")
 RECORDS = ("archive string, offset long, length long, problem string, type string, record_id string, refers_to string, "
@@ -152,28 +153,11 @@ def _up_to_damage(unpack, piece: bytes) -> Iterator[bytes]:
         return
 
 
-def _members(content: bytes) -> Iterator[tuple[int, bytes, str | None, int]]:
-    """(offset, bytes, problem, end) of each gzip member, or of a plain archive as one.
-
-    After a damaged member the search goes on at the next one that decompresses.
-    """
-    if not content.startswith(_GZIP) and not (_GZIP in content[:1 << 16] and not content.startswith(VERSION)):
-        yield 0, content, None, len(content)
-        return
-    at = 0
-    while at < len(content):
-        start = content.find(_GZIP, at)
-        if start != at:
-            yield at, b"", "not a gzip member", start if start > 0 else len(content)
-            if start < 0:
-                return
-        data, used, problem = _unpack(content, start)
-        end = used
-        if problem:
-            end = content.find(_GZIP, start + 1)
-            end = len(content) if end < 0 else end
-        yield start, data, problem, end
-        at = end
+def _packed_end(content: bytes, start: int, used: int, size: int) -> int:
+    """The place up to which a member must be read for its first `size` bytes, less one that may touch the damage."""
+    unpack = zlib.decompressobj(wbits=31)
+    unpack.decompress(memoryview(content)[start:used], size - 1)
+    return used - len(unpack.unconsumed_tail)
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -207,36 +191,78 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
                      "payload_bytes": size, "payload_digest": digest, "payload": payload}
 
 
+def _records(data: bytes) -> Iterator[dict]:
+    """The sound records of a member's unpacked bytes, and the gaps between them."""
+    at, gap, why = 0, None, None
+    while at < len(data):
+        read = _record(data, at)
+        if isinstance(read, str):
+            if gap is None:
+                gap, why = at, read
+            # A version line opens the next record that may be sound. After a
+            # record that was cut off it may follow without a line break.
+            at = data.find(VERSION, at + 1)
+            at = len(data) if at < 0 else at
+            continue
+        if gap is not None:
+            yield {"offset": gap, "length": at - gap, "problem": why}
+            gap = None
+        yield {"offset": at, "length": read[0] - at, "problem": None, **read[1]}
+        at = read[0]
+    if gap is not None:
+        yield {"offset": gap, "length": len(data) - gap, "problem": why}
+
+
 def salvage(content: bytes) -> Iterator[dict]:
     """Every sound record of an archive, and a row with `problem` for each gap between them.
 
-    In a plain archive offsets count its bytes. In a compressed one they count from
-    the start of the file's unpacked bytes, except for members that can't be
-    unpacked at all, whose gaps count packed bytes.
+    From any damage on, all of the rest is searched for gzip members and for plain
+    records, and reading goes on at the first that gives a sound record. Offsets of
+    plain records, and of gaps outside sound members, count the file's bytes; those
+    within members count the unpacked bytes of the members read.
     """
-    base = 0
-    for start, data, problem, end in _members(content):
-        at, gap, why = 0, None, None
-        while at < len(data):
-            read = _record(data, at)
-            if isinstance(read, str):
+    at, base, gap, why = 0, 0, None, None
+    while at < len(content):
+        if content.startswith(_GZIP, at):
+            data, used, problem = _unpack(content, at)
+            held, sound = [], 0
+            for row in _records(data):
+                row["offset"] += base
+                if row["problem"]:
+                    held.append(row)
+                    continue
+                if gap is not None:
+                    yield {"offset": gap, "length": at - gap, "problem": why}
+                    gap = None
+                yield from held
+                yield row
+                held, sound = [], row["offset"] + row["length"] - base
+            if problem is None:
                 if gap is None:
-                    gap, why = at, read
-                # A version line opens the next record that may be sound. After a
-                # record that was cut off it may follow without a line break.
-                at = data.find(VERSION, at + 1)
-                at = len(data) if at < 0 else at
+                    yield from held
+                    base += len(data)
+                at = used
                 continue
+            if sound:
+                # The member's sound part must not be found again, as it may be stored unpacked.
+                base += sound
+                gap, why = _packed_end(content, at, used, sound), problem
+                at = gap - 1
+        elif isinstance(read := _record(content, at), str):
+            problem = read
+        else:
             if gap is not None:
-                yield {"offset": base + gap, "length": at - gap, "problem": why}
+                yield {"offset": gap, "length": at - gap, "problem": why}
                 gap = None
-            yield {"offset": base + at, "length": read[0] - at, "problem": None, **read[1]}
+            yield {"offset": at, "length": read[0] - at, "problem": None, **read[1]}
             at = read[0]
-        if gap is not None:
-            yield {"offset": base + gap, "length": len(data) - gap, "problem": why}
-        if problem:
-            yield {"offset": start, "length": end - start, "problem": problem}
-        base += len(data)
+            continue
+        if gap is None:
+            gap, why = at, problem
+        start = _START.search(content, at + 1)
+        at = start.start() if start else len(content)
+    if gap is not None:
+        yield {"offset": gap, "length": len(content) - gap, "problem": why}
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -245,8 +271,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     Sound records have a null `problem`; gaps have a reason and their place, so that
     nothing is lost unseen. payload_bytes and payload_digest of a response are
     those of the payload read; a revisit has those it was written with. With payloads
-    off the payload itself isn't returned. An archive is read whole by one task, so
-    write them no larger than a task's memory allows.
+    off the payload itself isn't returned. One task holds an archive as it is stored,
+    and unpacks one gzip member of it at a time.
     """
     names = [f.split()[0] for f in RECORDS.split(", ")]
 

@@ -121,3 +121,13 @@ def test_all_records_before_damage_in_a_member_are_kept(level):
     half = len(whole) // 2
     got = names(whole[:half] + b"\xff" * 40 + whole[half + 40:])
     assert got[:29] == every[:29] and "gap" in got and max(map(got.count, every)) == 1
+
+
+def test_damaged_first_bytes_do_not_decide_how_an_archive_is_read():
+    big = record(b"big", random.Random(1).randbytes(100_000))
+    rest = [record(n, n * 50) for n in (b"a", b"b", b"c")]
+    packed = [gzip.compress(x, mtime=0) for x in (big, *rest)]
+    assert names(b"\0\0\0" + packed[0][3:] + b"".join(packed[1:])) == ["gap", "a", "b", "c"]
+    zipped = record(b"zipped", gzip.compress(b"a page" * 50))
+    assert names(b"\0" + rest[0][1:] + zipped + rest[1] + rest[2]) == ["gap", "zipped", "b", "c"]
+    assert names(b"\0" + zipped[1:] + rest[1] + rest[2]) == ["gap", "b", "c"]

@@ -19,14 +19,16 @@ from quizlens.llm.common import stored
 RECORDS_PER_FILE = 10_000
 ARCHIVE_BYTES = 32 << 20
 VERSION = b"WARC/1."
+DIGESTS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_URL_SAFE = str.maketrans("-_", "+/")
 _GZIP = b"\x1f\x8b\x08"
 _START = re.compile(re.escape(_GZIP) + b"|" + re.escape(VERSION))
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n:]+:[^\r\n]*\r\n)+)\r\n")
 _HTTP = re.compile(rb"HTTP/[^\r\n]*\r\n((?:[^\r\n]+\r\n)*)\r\n")
 RECORDS = ("archive string, offset long, length long, problem string, type string, record_id string, refers_to string, "
-           "target_uri string, payload_bytes long, payload_digest string, payload binary")
+           "target_uri string, payload_bytes long, payload_digest string, payload binary, checked boolean")
 
 
 def base32_sha1(value: str) -> Column:
@@ -165,6 +167,24 @@ def _headers(block: bytes) -> dict[str, str]:
     return {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, v in pairs}
 
 
+def _agrees(payload: bytes, told: str) -> bool | None:
+    """Whether a payload has the digest its header tells, or None if the algorithm isn't known.
+
+    Values are hexadecimal, base 32 or base 64, which their lengths tell apart. One
+    without an algorithm is a SHA-1.
+    """
+    name, _, value = told.rpartition(":")
+    name = (name.strip() or "sha1").lower().replace("-", "")
+    if name not in DIGESTS:
+        return None
+    digest, value = hashlib.new(name, payload, usedforsecurity=False).digest(), value.strip().rstrip("=")
+    if len(value) == 2 * len(digest):
+        return value.lower() == digest.hex()
+    if len(value) == -(-len(digest) * 8 // 5):
+        return value.upper() == base64.b32encode(digest).decode().rstrip("=")
+    return value.translate(_URL_SAFE) == base64.b64encode(digest).decode().rstrip("=")
+
+
 def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     """The record that begins at a place: its end and fields; or what is wrong with it."""
     head = _HEAD.match(data, at)
@@ -180,15 +200,15 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     http = _HTTP.match(data, head.end(), end) if fields.get("content-type", "").startswith("application/http") else None
     payload = bytes(block[http.end() - head.end():] if http else block)
     size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    told = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    told, checked = fields.get("warc-payload-digest", ""), None
     if fields.get("warc-type") == "revisit":
         length = _headers(http[1]).get("content-length", "") if http else ""
-        size, digest, payload = int(length) if length.isdecimal() else None, told or None, None
-    elif told and told != digest:
+        size, digest, payload = int(length) if length.isdecimal() else None, told.removeprefix("sha1:") or None, None
+    elif told and (checked := _agrees(payload, told)) is False:
         return "payload digest differs"
     return end + 4, {"type": fields.get("warc-type"), "record_id": fields.get("warc-record-id"),
                      "refers_to": fields.get("warc-refers-to"), "target_uri": fields.get("warc-target-uri"),
-                     "payload_bytes": size, "payload_digest": digest, "payload": payload}
+                     "payload_bytes": size, "payload_digest": digest, "payload": payload, "checked": bool(checked)}
 
 
 def _records(data: bytes) -> Iterator[dict]:
@@ -269,8 +289,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """Records and gaps of all archives under path, plain or gzip, one row each.
 
     Sound records have a null `problem`; gaps have a reason and their place, so that
-    nothing is lost unseen. payload_bytes and payload_digest of a response are
-    those of the payload read; a revisit has those it was written with. With payloads
+    nothing is lost unseen. `checked` tells that the payload has the digest its header
+    gives; it is false where there is none or its algorithm isn't known. payload_bytes and payload_digest of a response are
+    those of the payload read, the digest as base 32 SHA-1; a revisit has those it was written with. With payloads
     off the payload itself isn't returned. One task holds an archive as it is stored,
     and unpacks one gzip member of it at a time.
     """

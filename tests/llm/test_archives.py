@@ -131,3 +131,18 @@ def test_damaged_first_bytes_do_not_decide_how_an_archive_is_read():
     zipped = record(b"zipped", gzip.compress(b"a page" * 50))
     assert names(b"\0" + rest[0][1:] + zipped + rest[1] + rest[2]) == ["gap", "zipped", "b", "c"]
     assert names(b"\0" + zipped[1:] + rest[1] + rest[2]) == ["gap", "b", "c"]
+
+
+def test_payload_digests_are_read_as_their_header_names_them():
+    body = b"a page"
+    sha1, sha256, md5 = (hashlib.new(n, body).digest() for n in ("sha1", "sha256", "md5"))
+    made = lambda digest: b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Payload-Digest: %s\r\nContent-Length: 6\r\n\r\n%s\r\n\r\n" % (
+        digest.encode(), body)
+    state = lambda digest: [(r["problem"], r.get("checked")) for r in warc.salvage(made(digest))]
+    for good in ("sha1:" + sha1.hex(), "SHA-1:" + sha1.hex().upper(), "sha1:" + base64.b32encode(sha1).decode(), "sha256:" + sha256.hex(),
+                 "sha-256:" + base64.b32encode(sha256).decode(), "sha256:" + base64.b64encode(sha256).decode(),
+                 "md5:" + base64.b32encode(md5).decode().lower(), base64.b32encode(sha1).decode()):
+        assert state(good) == [(None, True)], good
+    assert state("blake3:00ff") == [(None, False)]
+    for bad in ("sha1:" + sha256.hex(), "sha256:" + "0" * 64, "md5:x"):
+        assert state(bad) == [("payload digest differs", None)]

@@ -24,19 +24,25 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int, seed: int = 0,
     docs needs `doc_id` and `text`. The result has its columns, then `shard` and
     `slot`, the row's place in its shard, without gaps from 0. Shard sizes differ by
     one row at most; with fewer rows than shards some shards are empty. Null ids and
-    texts are scattered like others. Rows equal in id and text share a bucket.
-    Columns of docs named `shard` or `slot` are replaced.
+    texts are scattered like others, and so are rows equal in id and text that
+    together exceed a bucket. Columns of docs named `shard` or `slot` are replaced.
     """
     docs = without(docs, "shard", "slot")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
-    total = docs.agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")).first()
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "text").alias("_hash")
+    # Equal rows share a hash. One that exceeds a bucket is kept by itself, the others are only summed up.
+    by_hash = docs.groupBy(hashed).agg(F.sum(size).alias("bytes"), F.count("*").alias("rows"))
+    sums = stored(by_hash.groupBy(F.when(F.col("bytes") > bucket_bytes, F.col("_hash")).alias("_hash")).agg(
+        F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")), "hash-sizes")
+    total = sums.agg(F.sum("bytes").alias("bytes"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
     buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).cast("int").alias("_bucket")
-
-    starts = bucket_starts(docs.select(bucket).groupBy("_bucket").agg(F.count("*").alias("_n")))
     row = F.struct(F.xxhash64(F.lit(seed + 1), "doc_id", "text").alias("_order"), F.struct(*docs.columns).alias("_doc"))
+    rows = spread_repeats(docs.select(hashed, row.alias("_row")), sums.where("_hash is not null").select("_hash"), seed)
+    bucket = F.pmod("_hash", F.lit(buckets)).cast("int").alias("_bucket")
+
+    starts = bucket_starts(rows.select(bucket).groupBy("_bucket").agg(F.count("*").alias("_n")))
     gathered = (
-        docs.select(bucket, row.alias("_row")).repartitionById(buckets, "_bucket")
+        rows.select(bucket, "_row").repartitionById(buckets, "_bucket")
         .groupBy("_bucket").agg(F.collect_list("_row").alias("_rows"))
         .join(F.broadcast(starts), "_bucket")  # 12 bytes for each bucket_bytes of the input
     )
@@ -57,6 +63,17 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int, seed: int = 0,
     return written.select(*docs.columns, "shard", "slot")
 
 
+def spread_repeats(rows: DataFrame, large: DataFrame, seed: int) -> DataFrame:
+    """(_hash, _row) with a new hash for each row whose hash is in large, so that such rows part."""
+    if large.isEmpty():
+        return rows
+    large = F.broadcast(large)  # 8 bytes for each bucket_bytes of the input at most
+    # Row numbers hang on how tasks read the rows, so they are stored before use.
+    repeats = stored(rows.join(large, "_hash", "left_semi").withColumn("_number", F.monotonically_increasing_id()), "repeated-rows")
+    parted = repeats.select(F.xxhash64(F.lit(seed), "_hash", "_number").alias("_hash"), "_row")
+    return rows.join(large, "_hash", "left_anti").select("_hash", "_row").unionAll(parted)
+
+
 def bucket_starts(counts: DataFrame, group: int = 1_000) -> DataFrame:
     """(_bucket, _start): how many rows lie in the buckets before each, from (_bucket, _n).
 

@@ -167,6 +167,19 @@ def test_shards_over_many_buckets_are_shuffled_and_repeat(spark):
     assert sharding.shuffle_into_shards(docs.limit(0), run_folder(spark, "test"), 5).count() == 0
 
 
+def test_equal_rows_do_not_share_one_bucket(spark, monkeypatch):
+    rows = [(None, "the same text " * 10)] * 900 + [(i, f"text {i} " * 20) for i in range(900)]
+    counts = []
+    starts = sharding.bucket_starts
+    monkeypatch.setattr(sharding, "bucket_starts", lambda c: counts.extend(r["_n"] for r in c.collect()) or starts(c))
+    docs = docs_of(spark, rows)
+    got = sharding.shuffle_into_shards(docs, run_folder(spark, "test"), 7, bucket_bytes=20_000).collect()
+    assert sum(counts) == len(rows) and max(counts) < 250
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(rows)
+    assert sorted(Counter(r.shard for r in got).values()) == [257] * 6 + [258]
+    assert all(80 < n < 180 for n in Counter(r.shard for r in got if r.doc_id is None).values())
+
+
 def test_held_out_toxicity(spark, data_root):
     sf = f"{data_root}/sf0.1"
     toxic = {r["doc_id"]: r["toxic"] for r in read(data_root, "sf0.1", "labels")}

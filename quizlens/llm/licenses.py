@@ -1,10 +1,11 @@
 """License scan with a positional index of rare words.
 
 License wordings are templates. Document frequencies over the corpus say which
-words of a template are rarest, and the index holds these with their positions. A
-file's rare license words are looked up there: each gives the place where the
-template would begin. Where that place holds enough of the template's words, its
-mandatory phrase included, the license is found.
+word of a template's mandatory phrase is rarest, and the index holds it with its
+position. A file's rare license words are looked up there: each gives the place
+where the template would begin. Where that place holds the mandatory phrase and
+enough of the template's words, the license is found. As that phrase must stand
+unchanged, no license is missed, whatever other words are altered.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ INDEXED_LETTERS = 5  # shorter words are common everywhere, so they aren't looke
 class Template:
     """A license wording in lower-case words, and the phrase in it that must stand unchanged.
 
-    It needs a word of INDEXED_LETTERS letters or more, by which it is found.
+    It is found by a word of that phrase, best one of INDEXED_LETTERS letters or more.
     """
 
     label: str
@@ -37,6 +38,18 @@ class Template:
     def words(self) -> list[str]:
         return self.text.split()
 
+    @property
+    def shift(self) -> int:
+        """Where the mandatory phrase begins."""
+        phrase = self.mandatory.split()
+        return next(i for i in range(len(self.words)) if self.words[i:i + len(phrase)] == phrase)
+
+    @property
+    def lookup_words(self) -> list[str]:
+        """The words of the mandatory phrase that can be looked up: the longer ones, or all if there are none."""
+        phrase = self.mandatory.split()
+        return [w for w in phrase if len(w) >= INDEXED_LETTERS] or phrase
+
 
 def phrase(label: str, text: str) -> Template:
     """A template that must stand word for word."""
@@ -82,7 +95,7 @@ def word_rarity(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str, f
 
     The templates bound the result, whatever the corpus.
     """
-    vocabulary = sorted({w for t in templates for w in t.words if len(w) >= INDEXED_LETTERS})
+    vocabulary = sorted({w for t in templates for w in t.lookup_words})
     text = F.lower("text")
     # A word's letters are looked for first, which is cheap, then the word itself.
     seen = [F.sum(F.when(text.contains(w), text.rlike(rf"(?<!{_WORD_CHAR}){w}(?!{_WORD_CHAR})").cast("int"))).alias(f"w{i}")
@@ -94,10 +107,10 @@ def word_rarity(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str, f
 _WORD_CHAR = WORD[:-1]
 
 
-def rare_positions(template: Template, rarity: dict[str, float], most: int = 3) -> list[tuple[str, int]]:
-    """The template's rarest words with their positions: one for a phrase, `most` for a longer wording."""
-    places = sorted((i for i, w in enumerate(template.words) if w in rarity), key=lambda i: (-rarity[template.words[i]], i))
-    return [(template.words[i], i) for i in places[:1 if template.share == 1 else most]]
+def rare_position(template: Template, rarity: dict[str, float]) -> tuple[str, int]:
+    """The rarest word of the template's mandatory phrase, with its position in the template."""
+    word = max(template.lookup_words, key=rarity.__getitem__)
+    return word, template.words.index(word, template.shift)
 
 
 def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tuple[Template, ...] = NOTICES) -> DataFrame:
@@ -111,8 +124,8 @@ def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tupl
     """
     templates = (*base, *more)
     rarity = word_rarity(docs, templates)
-    index = [rare_positions(t, rarity) for t in templates]
-    anchors = sorted({w for places in index for w, _ in places})
+    index = [rare_position(t, rarity) for t in templates]
+    anchors = sorted({w for w, _ in index})
 
     lower = F.lower("text")
     may = lower.contains(anchors[0])
@@ -124,24 +137,19 @@ def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tupl
     rare = F.filter(F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                     lambda h: h["word"].isin(anchors))
     rows = rows.withColumn("_rare", rare)
-    found = [_places(t, places, t in base) for t, places in zip(templates, index)]
+    found = [_places(t, *place, t in base) for t, place in zip(templates, index)]
     return rows.withColumn("licenses", F.when(F.size("_rare") > 0, F.concat(*found)).otherwise(F.slice(found[0], 1, 0))).drop(
         "_words", "_rare")
 
 
-def _places(template: Template, rare: list[tuple[str, int]], base: bool) -> Column:
-    """Where the template stands, from the places its rare words point to."""
+def _places(template: Template, word: str, at: int, base: bool) -> Column:
+    """Where the template stands, from the places its rare word points to."""
     words, n = _array(template.words), len(template.words)
     mandatory = template.mandatory.split()
-    shift = next(i for i in range(n) if template.words[i:i + len(mandatory)] == mandatory)
-
-    def pointed(word: str, at: int) -> Column:
-        return F.transform(F.filter("_rare", lambda h: h["word"] == word), lambda h: h["at"] - at)
-
-    starts = F.array_distinct(F.flatten(F.array(*[pointed(w, at) for w, at in rare])))
+    starts = F.transform(F.filter("_rare", lambda h: h["word"] == word), lambda h: h["at"] - at)
 
     def stands(start: Column) -> Column:
-        from_ = start + shift
+        from_ = start + template.shift
         return F.when(from_ >= 0, F.slice("_words", F.greatest(from_, F.lit(0)) + 1, len(mandatory)) == _array(mandatory)
                       ).otherwise(False)
 

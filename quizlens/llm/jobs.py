@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlens.config import run_folder
-from quizlens.llm import (decontamination, licenses, mixing, near_duplicates, quality, secrets, sharding, token_counts,
+from quizlens.llm import (decontamination, html_text, licenses, mixing, near_duplicates, quality, secrets, sharding, token_counts,
                           toxicity, warc)
 
 SHARDS = 24
@@ -118,3 +118,8 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash of each document and the smallest id of its near-duplicate group."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def extract_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.extract_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quizlens.config import run_folder
-from quizlens.operators import cosine, exam, sparse, term_vectors
+from quizlens.operators import cosine, exam, neighbours, sparse, term_vectors
 from quizlens.operators import text as textops
 from quizlens.plans import exam_jobs, text_jobs
 from quizlens.plans.cosine_kmeans import assign, fit_cosine_kmeans, prepare_vectors
@@ -298,3 +298,10 @@ def cluster_topic_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics each cluster of question vectors stands for."""
     topics = exam.question_topics(exam.extract_topics(exam_jobs.bank_pieces(spark, data_dir)))
     return cluster_topic_profile(assign_term_vectors_job(spark, data_dir), topics)
+
+
+def similar_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar other questions of each, to practise after a mistake."""
+    entries = term_vectors.import_term_vectors(text.read_table(spark, data_dir, "term_vectors"))
+    vectors = text.save_table(neighbours.term_vectors(entries), run_folder(spark, "question-vectors"))
+    return neighbours.most_similar(vectors)

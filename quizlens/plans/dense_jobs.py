@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quizlens.config import run_folder
 from quizlens.operators import dense
+from quizlens.operators.seeding import seed_by_distance
 from quizlens.sources import text
 from quizlens.sources.history import IterationHistory
 
@@ -184,3 +185,13 @@ def rejected_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(point_id, line, reason) of the point lines that are not clean points."""
     lines, start, _ = _inputs(spark, data_dir)
     return dense.rejected_points(lines, len(start[0][1]))
+
+
+def seed_by_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many starting centres as the stored ones, chosen from the points by distance."""
+    lines, start, _ = _inputs(spark, data_dir)
+    points = dense.read_dense_points(lines, len(start[0][1])).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return dense.centres_frame(spark, seed_by_distance(points, len(start)))
+    finally:
+        points.unpersist()

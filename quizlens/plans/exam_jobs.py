@@ -3,7 +3,9 @@
 Each job reads the raw tables, runs its operators as one lazy plan, writes its
 outputs into a fresh folder under the session's shared checkpoint folder and
 returns the result. Where a job writes a result it returns the stored table
-read back, so returning it does not recompute the plan.
+read back, so returning it does not recompute the plan. Rows that can't be a
+text line, such as those of a topic with a TAB, are in the table, and beside
+the lines in the folder not_written.
 """
 
 from __future__ import annotations
@@ -115,7 +117,7 @@ def question_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One topic per banked question; writes rejects and 'id TAB topic' lines."""
     out = run_folder(spark, "question_topics")
     topics = _stored_topics(spark, data_dir, out)
-    text.write_pairs(topics, f"{out}/topics", "id", "topic")
+    text.write_pairs(topics, f"{out}/topics", "id", "topic", aside=f"{out}/not_written")
     return topics
 
 
@@ -145,7 +147,7 @@ def mistake_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = exam.extract_topics(bank_pieces(spark, data_dir))
     report = exam.mistake_report(_counts(spark, data_dir), exam.topics_by_qid(accepted))
     stored = text.save_table(report, f"{out}/mistake_report.parquet")
-    text.write_pairs(exam.report_joined(stored), f"{out}/associated", "qid", "joined")
+    text.write_pairs(exam.report_joined(stored), f"{out}/associated", "qid", "joined", aside=f"{out}/not_written")
     return stored
 
 
@@ -159,7 +161,7 @@ def associate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "associate")
     assoc = exam.associate(exam.count_pairs(_counts(spark, data_dir)), exam.topic_pairs(_topics(spark, data_dir)))
     stored = text.save_table(assoc, f"{out}/associate.parquet")
-    text.write_pairs(stored, f"{out}/associated", "key", "joined")
+    text.write_pairs(stored, f"{out}/associated", "key", "joined", aside=f"{out}/not_written")
     return stored
 
 
@@ -179,7 +181,7 @@ def topic_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question ids per topic; writes 'topic TAB q1@q2@' lines."""
     out = run_folder(spark, "topic_index")
     index = text.save_table(exam.topic_index(_topics(spark, data_dir)), f"{out}/topic_index.parquet")
-    text.write_pairs(index, f"{out}/index", "topic", "joined")
+    text.write_pairs(index, f"{out}/index", "topic", "joined", aside=f"{out}/not_written")
     return index
 
 

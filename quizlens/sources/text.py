@@ -57,20 +57,27 @@ def read_pairs(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return split_pairs(read_lines(spark, paths))
 
 
+def _breaks(name: str) -> Column:
+    """Whether a value would break the line format."""
+    return F.coalesce(F.col(name).cast("string").rlike("[\t\n\r]"), F.lit(False))
+
+
 def _checked(col: Column, name: str) -> Column:
     """The column itself, or a task failure when it holds TAB, LF or CR."""
     return F.when(
-        F.col(name).rlike("[\t\n\r]"),
+        _breaks(name),
         F.raise_error(F.concat(F.lit(f"{name} holds a TAB or line break: "), F.col(name))),
     ).otherwise(col)
 
 
-def write_lines(df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists") -> None:
+def write_lines(df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists", aside: str | None = None) -> None:
     """Write rows as TAB-joined text lines, one line per row.
 
     A value holding TAB, LF or CR would break the line format, so the write
-    fails and leaves no output. With the default mode an existing folder is an
-    error; pass mode='overwrite' to replace it.
+    fails and leaves no output. With `aside`, such rows are stored as a table in
+    that new folder instead, with the name of the first such column as `reason`.
+    With the default mode an existing folder is an error; pass mode='overwrite'
+    to replace it.
     """
     spark = df.sparkSession
     if mode not in ("errorifexists", "error", "overwrite"):
@@ -78,6 +85,10 @@ def write_lines(df: DataFrame, path: str, columns: Sequence[str], mode: str = "e
     existed = files.exists(spark, path)
     if existed and mode != "overwrite":
         raise FileExistsError(f"output folder {path} already exists")
+    if aside:
+        reason = F.coalesce(*[F.when(_breaks(c), F.lit(f"{c} holds a TAB or line break")) for c in columns])
+        df.select(*columns, reason.alias("reason")).where("reason is not null").write.parquet(aside)
+        df = df.where(reason.isNull())
     text = [_checked(F.coalesce(F.col(c).cast("string"), F.lit("")), c) for c in columns]
     line = F.concat_ws("\t", *text).alias("value")
     if existed:
@@ -91,9 +102,9 @@ def write_lines(df: DataFrame, path: str, columns: Sequence[str], mode: str = "e
         raise
 
 
-def write_pairs(df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists") -> None:
+def write_pairs(df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists", aside: str | None = None) -> None:
     """Write 'key TAB value' lines (see write_lines)."""
-    write_lines(df, path, [key, value], mode)
+    write_lines(df, path, [key, value], mode, aside)
 
 
 def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -1,6 +1,7 @@
 """Folder tables, empty results, failed overwrites, stopped runs and odd texts."""
 
 import datetime
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,23 @@ def test_tf_idf_of_ready_tokens_equals_that_of_text(spark):
     lines = spark.createDataFrame([(1, "法 学 法"), (2, "法 a"), (3, ""), (4, None)], "doc_id long, value string")
     tokens = lines.withColumn("value", F.concat(F.split("value", " +"), F.array(F.lit(None).cast("string")))).where("doc_id < 3")
     assert rows_of(textops.tf_idf(tokens)) == rows_of(textops.tf_idf(lines))
+
+
+def test_reports_keep_topics_that_cannot_be_lines(spark, scratch):
+    # A made-up bank with one odd topic.
+    record = lambda i, topic: '{%QUES%}' + json.dumps({"id": i, "attrs": {"knowledge_point_name": topic}})
+    bank = [(0, record(1, "law") + record(2, "odd\ttopic\n"))]
+    spark.createDataFrame(bank, "line_no long, line string").write.parquet(f"{scratch}/question_bank.parquet")
+    log = [(0, '7\t{"1":{"qid":"2","x":1}}', None)]
+    spark.createDataFrame(log, "log_id long, line string, answered_at timestamp").write.parquet(f"{scratch}/answer_log.parquet")
+    assert rows_of(exam_jobs.question_topics_job(spark, scratch)) == [(1, "law"), (2, "odd\ttopic\n")]
+    assert rows_of(exam_jobs.mistake_report_job(spark, scratch)) == [("1", None, "law"), ("2", 1, "odd\ttopic\n")]
+    assert rows_of(exam_jobs.topic_index_job(spark, scratch), ["topic"]) == [("law",), ("odd\ttopic\n",)]
+    assert exam_jobs.associate_job(spark, scratch).count() == 2
+
+
+def test_rows_that_cannot_be_lines_are_stored_aside(spark, scratch):
+    rows = spark.createDataFrame([("a", "b"), ("c", "d\te"), (None, "f")], "k string, v string")
+    text.write_pairs(rows, f"{scratch}/lines", "k", "v", aside=f"{scratch}/aside")
+    assert rows_of(text.read_lines(spark, f"{scratch}/lines")) == [("\tf",), ("a\tb",)]
+    assert rows_of(spark.read.parquet(f"{scratch}/aside")) == [("c", "d\te", "v holds a TAB or line break")]

@@ -1,11 +1,11 @@
 """License scan with a positional index of rare words.
 
-License wordings are templates. Document frequencies over the corpus say which
-word of a template's mandatory phrase is rarest, and the index holds it with its
-position. A file's rare license words are looked up there: each gives the place
-where the template would begin. Where that place holds the mandatory phrase and
-enough of the template's words, the license is found. As that phrase must stand
-unchanged, no license is missed, whatever other words are altered.
+License wordings are templates. Document frequencies over the corpus say which of
+their words are rarest, and the index holds these with their positions. A file's rare
+license words are looked up there: each gives the place where the template would
+begin. Where enough of them agree on one place, and it holds the mandatory phrase
+and enough of the template's words, the license is found. The index holds two words
+more than may be altered, so no license is missed, whichever those are.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ INDEXED_LETTERS = 5  # shorter words are common everywhere, so they aren't looke
 class Template:
     """A license wording in lower-case words, and the phrase in it that must stand unchanged.
 
-    It is found by a word of that phrase, best one of INDEXED_LETTERS letters or more.
+    It is found by its rarest words, one of them from that phrase.
     """
 
     label: str
@@ -45,10 +45,13 @@ class Template:
         return next(i for i in range(len(self.words)) if self.words[i:i + len(phrase)] == phrase)
 
     @property
-    def lookup_words(self) -> list[str]:
-        """The words of the mandatory phrase that can be looked up: the longer ones, or all if there are none."""
-        phrase = self.mandatory.split()
-        return [w for w in phrase if len(w) >= INDEXED_LETTERS] or phrase
+    def alterable(self) -> int:
+        """How many words may differ."""
+        return len(self.words) - math.ceil(self.share * len(self.words))
+
+    def lookup_words(self, text: str) -> list[str]:
+        """The words of a part of the template that can be looked up: the longer ones, or all if there are none."""
+        return [w for w in dict.fromkeys(text.split()) if len(w) >= INDEXED_LETTERS] or list(dict.fromkeys(text.split()))
 
 
 def phrase(label: str, text: str) -> Template:
@@ -67,6 +70,13 @@ NOTICES = (
     phrase("cc-by-nc", "licensed under cc by nc"),
     phrase("cc-by-sa", "licensed under cc by sa"),
     phrase("cc", "creative commons attribution"),
+    phrase("bsd", "bsd 2 clause"),
+    phrase("bsd", "bsd 3 clause"),
+    phrase("bsd", "bsd license"),
+    phrase("isc", "isc license"),
+    # SPDX tags, such as SPDX-License-Identifier: GPL-2.0-only.
+    *[phrase(name, f"spdx license identifier {name}") for name in ("mit", "apache", "gpl", "lgpl", "agpl", "mpl", "bsd", "isc", "unlicense")],
+    *[phrase("-".join(["cc", *kind.split()]), f"spdx license identifier cc {kind}") for kind in ("by nc", "by sa", "0")],
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                     "associated documentation files", "hereby granted free of charge"),
     Template("apache", "you may not use this file except in compliance with the license", "except in compliance with"),
@@ -95,7 +105,7 @@ def word_rarity(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str, f
 
     The templates bound the result, whatever the corpus.
     """
-    vocabulary = sorted({w for t in templates for w in t.lookup_words})
+    vocabulary = sorted({w for t in templates for w in t.lookup_words(t.text) + t.lookup_words(t.mandatory)})
     text = F.lower("text")
     # A word's letters are looked for first, which is cheap, then the word itself.
     seen = [F.sum(F.when(text.contains(w), text.rlike(rf"(?<!{_WORD_CHAR}){w}(?!{_WORD_CHAR})").cast("int"))).alias(f"w{i}")
@@ -107,10 +117,11 @@ def word_rarity(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str, f
 _WORD_CHAR = WORD[:-1]
 
 
-def rare_position(template: Template, rarity: dict[str, float]) -> tuple[str, int]:
-    """The rarest word of the template's mandatory phrase, with its position in the template."""
-    word = max(template.lookup_words, key=rarity.__getitem__)
-    return word, template.words.index(word, template.shift)
+def rare_positions(template: Template, rarity: dict[str, float]) -> list[tuple[str, int]]:
+    """The template's rarest words with their positions, first one of its mandatory phrase: two more than may be altered."""
+    sure = max(template.lookup_words(template.mandatory), key=rarity.__getitem__)
+    others = sorted((w for w in template.lookup_words(template.text) if w != sure), key=lambda w: -rarity[w])
+    return [(sure, template.words.index(sure, template.shift)), *[(w, template.words.index(w)) for w in others[:template.alterable + 1]]]
 
 
 def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tuple[Template, ...] = NOTICES) -> DataFrame:
@@ -124,8 +135,10 @@ def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tupl
     """
     templates = (*base, *more)
     rarity = word_rarity(docs, templates)
-    index = [rare_position(t, rarity) for t in templates]
-    anchors = sorted({w for w, _ in index})
+    index = [rare_positions(t, rarity) for t in templates]
+    # Words that must stand unchanged tell which texts need a closer look.
+    anchors = sorted({places[0][0] for places in index})
+    indexed = sorted({w for places in index for w, _ in places})
 
     lower = F.lower("text")
     may = lower.contains(anchors[0])
@@ -135,18 +148,27 @@ def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tupl
         "*", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
         F.when(may, words_column("text")).otherwise(F.array().cast("array<string>")).alias("_words"))
     rare = F.filter(F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
-                    lambda h: h["word"].isin(anchors))
+                    lambda h: h["word"].isin(indexed))
     rows = rows.withColumn("_rare", rare)
-    found = [_places(t, *place, t in base) for t, place in zip(templates, index)]
+    found = [_places(t, places, t in base) for t, places in zip(templates, index)]
     return rows.withColumn("licenses", F.when(F.size("_rare") > 0, F.concat(*found)).otherwise(F.slice(found[0], 1, 0))).drop(
         "_words", "_rare")
 
 
-def _places(template: Template, word: str, at: int, base: bool) -> Column:
-    """Where the template stands, from the places its rare word points to."""
+def _told(word: str, at: int) -> Column:
+    """Where a template would begin, for each place of the word that it has at `at`."""
+    return F.transform(F.filter("_rare", lambda h: h["word"] == word), lambda h: h["at"] - at)
+
+
+def _places(template: Template, index: list[tuple[str, int]], base: bool) -> Column:
+    """Where the template stands, from the places on which its rare words agree."""
     words, n = _array(template.words), len(template.words)
     mandatory = template.mandatory.split()
-    starts = F.transform(F.filter("_rare", lambda h: h["word"] == word), lambda h: h["at"] - at)
+    agree = len(index) - template.alterable
+    told = F.sort_array(F.concat(*[_told(word, at) for word, at in index]))
+    # Each word names a place once, so a place that enough words name comes so many times in a row.
+    ahead = F.arrays_zip(told.alias("place"), F.slice(told, agree, F.greatest(F.size(told), F.lit(1))).alias("later"))
+    starts = F.array_distinct(F.transform(F.filter(ahead, lambda t: t["place"] == t["later"]), lambda t: t["place"]))
 
     def stands(start: Column) -> Column:
         from_ = start + template.shift

@@ -26,6 +26,7 @@ _URL_SAFE = str.maketrans("-_", "+/")
 _GZIP = b"\x1f\x8b\x08"
 _START = re.compile(re.escape(_GZIP) + b"|" + re.escape(VERSION))
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n:]+:[^\r\n]*\r\n)+)\r\n")
+_TYPE = re.compile(rb"^WARC-Type:", re.I | re.M)
 _HTTP = re.compile(rb"HTTP/[^\r\n]*\r\n((?:[^\r\n]+\r\n)*)\r\n")
 RECORDS = ("archive string, offset long, length long, problem string, type string, record_id string, refers_to string, "
            "target_uri string, payload_bytes long, payload_digest string, payload binary, checked boolean")
@@ -188,7 +189,7 @@ def _agrees(payload: bytes, told: str) -> bool | None:
 def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     """The record that begins at a place: its end and fields; or what is wrong with it."""
     head = _HEAD.match(data, at)
-    if not head or head[1].lower().count(b"warc-type:") != 1:
+    if not head or len(_TYPE.findall(head[1])) != 1:
         return "no record header"
     fields = _headers(head[1])
     if not fields.get("content-length", "").isdecimal():
@@ -317,5 +318,5 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 
 def _frame(rows: list[dict], names: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=names)
-    return frame.astype({"payload_bytes": "Int64"}).where(frame.notna(), None)
+    # Gaps lack most fields. As objects, columns without any value keep their None.
+    return pd.DataFrame([[r.get(name) for name in names] for r in rows], columns=names, dtype=object)

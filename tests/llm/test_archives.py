@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from quizlens.config import run_folder
 from quizlens.llm import jobs, warc
@@ -146,3 +147,25 @@ def test_payload_digests_are_read_as_their_header_names_them():
     assert state("blake3:00ff") == [(None, False)]
     for bad in ("sha1:" + sha256.hex(), "sha256:" + "0" * 64, "md5:x"):
         assert state(bad) == [("payload digest differs", None)]
+
+
+def test_damaged_archives_are_read_in_spark(spark):
+    path = run_folder(spark, "test")
+    a, b = record(b"a", b"a page"), record(b"b", b"b page")
+    # Damaged on purpose: junk in the middle, a cut-off last record, junk alone.
+    files = {"middle": a + b"junk" * 9 + b, "cut": a + b[:-9], "junk": b"junk"}
+    rows = spark.createDataFrame([(name, bytes(data)) for name, data in files.items()], "name string, value binary")
+    rows.select("name", F.col("value").cast("string").alias("value")).write.partitionBy("name").option("lineSep", "\0").text(path)
+    got = {}
+    for r in warc.read_archives(spark, path).collect():
+        got.setdefault(r.archive.split("name=")[1].split("/")[0], []).append((r.offset, r.record_id, r.payload and bytes(r.payload), bool(r.problem)))
+    assert sorted(got["middle"])[:3] == [(0, "a", b"a page", False), (len(a), None, None, True), (len(a) + 36, "b", b"b page", False)]
+    assert sorted(got["cut"]) == [(0, "a", b"a page", False), (len(a), None, None, True)]
+    assert got["junk"] == [(0, None, None, True)]
+
+
+def test_addresses_may_hold_header_names(spark):
+    pages = spark.createDataFrame([(1, "http://x/?q=WARC-Type:response", "a")], "page_id long, url string, html string")
+    path = run_folder(spark, "test")
+    warc.write_archives(pages, path)
+    assert [(r.target_uri, r.problem) for r in warc.read_archives(spark, path).collect()] == [("http://x/?q=WARC-Type:response", None)]

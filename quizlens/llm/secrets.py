@@ -96,7 +96,10 @@ def scan_text(text: str | None) -> tuple[list[str], list[int], list[int], list[f
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
 
     def rate(start: int, end: int) -> float:
-        return novelty(text[start:end], text[max(0, start - CONTEXT_CHARS):start] + text[end:end + CONTEXT_CHARS])
+        # Other copies of a string say nothing about it, so they aren't part of its surroundings.
+        string, reach = text[start:end], CONTEXT_CHARS + end - start
+        before, after = text[max(0, start - reach):start].replace(string, ""), text[end:end + reach].replace(string, "")
+        return novelty(string, before[-CONTEXT_CHARS:] + after[:CONTEXT_CHARS])
 
     rated = [(*f, rate(f[1], f[2])) for f in found]
     if any(w in lower for w in _SENSITIVE_PARTS):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quizlens.llm.common import per_text, without
 
 SAMPLE_PER_CLASS = 3_000  # labelled documents of each class to learn from
-SAMPLE_CHARS = 50_000  # longer documents aren't learned from (they are scored whole)
+SAMPLE_CHARS = 50_000  # longest document to learn from
 TOXIC_WORDS = 200
 TOXIC_SCORE = 5.0
 ORDINARY_BYTES = 8_192
@@ -140,25 +140,29 @@ def scorer(model: ToxicityModel | None):
     return score
 
 
-def sample_examples(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[list[str], list[str]]:
+def sample_examples(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
+                    max_chars: int = SAMPLE_CHARS) -> tuple[list[str], list[str]]:
     """Texts of toxic and of ordinary labelled documents, at most per_class each, the same on every run."""
     chosen = []
     for toxic in (1, 0):
-        ids = (labels.where((F.col("toxic") == toxic) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+        # Labels may cover many more documents than these.
+        ids = (labels.where(F.col("toxic") == toxic).select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
         texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").where(
-            F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_class)
+            F.length("text").between(1, max_chars)).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_class)
         chosen.append([r.text for r in texts.collect()])
     return chosen[0], chosen[1]
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel | None:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
+                   max_chars: int = SAMPLE_CHARS) -> ToxicityModel | None:
     """Train on labelled documents: docs has doc_id and text, labels has doc_id and toxic (0 or 1).
 
-    At most per_class documents of each class are read onto the driver.
+    At most per_class documents of each class are read onto the driver, and none
+    longer than max_chars. Longer ones are scored whole all the same.
     Labels that are null or name no document are ignored.
     """
-    return train(*sample_examples(docs, labels, per_class))
+    return train(*sample_examples(docs, labels, per_class, max_chars))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

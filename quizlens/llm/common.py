@@ -29,6 +29,15 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select([df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def where_found(docs: DataFrame, find: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The rows of docs for which an operator's result meets a condition, with the columns they had.
+
+    find gets doc_id and text, and may add any columns.
+    """
+    whole = F.struct(*[f"`{c}`" for c in docs.columns]).alias("whole_row")
+    return find(docs.select("doc_id", "text", whole)).where(condition).select("whole_row.*")
+
+
 def per_text(make: Callable[[], Callable[[str | None], tuple]], returns: str):
     """A vectorized UDF that maps a text to one struct.
 

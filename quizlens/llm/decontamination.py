@@ -143,7 +143,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     n_hit = F.aggregate(F.arrays_zip("_found.first", "_found.last"), F.lit(0).cast("long"),
                         lambda n, r: n + r["last"] - r["first"] + 1)
     return out.select(
-        *[c for c in out.columns if c != "_found"],
+        *[f"`{c}`" for c in out.columns if c != "_found"],
         F.col("_found.n_words").alias("n_words"), n_hit.alias("n_hit"), F.col("_found.items").alias("items"),
         F.arrays_zip("_found.start", "_found.end").alias("passages"),
     )

@@ -36,7 +36,7 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int, seed: int = 0,
         F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")), "hash-sizes")
     total = sums.agg(F.sum("bytes").alias("bytes"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
     buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
-    row = F.struct(F.xxhash64(F.lit(seed + 1), "doc_id", "text").alias("_order"), F.struct(*docs.columns).alias("_doc"))
+    row = F.struct(F.xxhash64(F.lit(seed + 1), "doc_id", "text").alias("_order"), F.struct(*[f"`{c}`" for c in docs.columns]).alias("_doc"))
     rows = spread_repeats(docs.select(hashed, row.alias("_row")), sums.where("_hash is not null").select("_hash"), seed)
     bucket = F.pmod("_hash", F.lit(buckets)).cast("int").alias("_bucket")
 
@@ -54,13 +54,13 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int, seed: int = 0,
         .select("_start", F.posexplode(F.shuffle("_rows", F.lit(seed))).alias("_at", "_row"))
     )
     shard = F.expr(f"({shards}L * (_start + _at + 1) - 1) div {max(total['rows'], 1)}L")
-    placed = shuffled.select("_row._doc.*", shard.cast("int").alias("shard"), (F.col("_start") + F.col("_at")).alias("_place"))
+    placed = shuffled.select("_row._doc", shard.cast("int").alias("shard"), (F.col("_start") + F.col("_at")).alias("place"))
     first = F.expr(f"(shard * {total['rows']}L) div {shards}L")
-    placed = placed.withColumn("slot", F.col("_place") - first).drop("_place")
+    placed = placed.select("_doc.*", "shard", (F.col("place") - first).alias("slot"))
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     fields = [*placed.drop("shard").schema, placed.schema["shard"]]
     written = docs.sparkSession.read.schema(type(placed.schema)(fields)).parquet(path)
-    return written.select(*docs.columns, "shard", "slot")
+    return written.select(*[f"`{c}`" for c in docs.columns], "shard", "slot")
 
 
 def spread_repeats(rows: DataFrame, large: DataFrame, seed: int) -> DataFrame:

@@ -212,3 +212,23 @@ def test_pipeline_keeps_its_promises(spark, data_root, sf):
     result = corpus_pipeline.run(spark, f"{data_root}/{sf}")
     assert result.columns == [*docs.columns, "shard", "slot"]
     assert result.select("shard", "slot").distinct().count() == result.count() > 0
+
+
+def test_labels_of_other_documents_do_not_crowd_out_examples(spark):
+    # Made-up words.
+    docs = docs_of(spark, [(i, f"{'vile' if i % 2 else 'kind'} words {i}") for i in range(40)])
+    labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    toxic, ordinary = toxicity.sample_examples(docs, labels, per_class=15)
+    assert len(toxic) == len(ordinary) == 15 and all("vile" in t for t in toxic) and all("kind" in t for t in ordinary)
+
+
+def test_stages_keep_columns_with_the_names_of_their_results(spark, tmp_path):
+    # Made-up rows.
+    docs = docs_of(spark, [(i, f"plain words number {i} " * 9) for i in range(20)]).withColumns(
+        {c: F.lit("mine") for c in ("toxicity", "n_words", "_place", "a.b", "shared.n")})
+    spark.createDataFrame([(0, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("x", "no such passage")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns[:len(docs.columns)] == docs.columns, name
+        assert {r[0] for r in out.select("toxicity").union(out.select("`a.b`")).distinct().collect()} == {"mine"}, name

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlens.llm.common import stored
+from quizlens.llm.common import stored, where_found
 from quizlens.llm.decontamination import find_benchmark_passages
 from quizlens.llm.mixing import mix_documents
 from quizlens.llm.near_duplicates import drop_near_duplicates
@@ -24,7 +24,7 @@ MIX_BLOCK_WORDS = 2_048
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that don't score as toxic."""
     model = learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return where_found(docs, lambda rows: score_toxicity(rows, model), "toxicity < 0.5")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,13 +34,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where("n_hit = 0").select(docs.columns)
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return where_found(docs, lambda rows: find_benchmark_passages(rows, benchmark), "n_hit = 0")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stretches of documents in the proportions of the mix."""
-    return mix_documents(docs, block_words=MIX_BLOCK_WORDS, slots_per_shard=512).select(docs.columns)
+    return mix_documents(docs, block_words=MIX_BLOCK_WORDS, slots_per_shard=512).select([f"`{c}`" for c in docs.columns])
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ shared term, only zero or negative similarity, a zero vector) gets cluster 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -66,27 +66,23 @@ def nearest_centroids(long: DataFrame, norms: DataFrame, centroids: DataFrame, d
                       key_col: str = "term_id") -> DataFrame:
     """(doc, cluster_id, similarity) for every document of `norms` by the assignment rule.
 
-    The centroids join as one row per term with a weight for each cluster, so a
-    document entry gives one joined row, and each document one sum per cluster.
-    `long` and `norms` should share a hash partitioning on the document. While the
-    centroids are small enough for Spark to broadcast, all of it then runs inside
-    those partitions. Without centroids every document gets cluster 0.
+    Each document entry meets the centroids that hold its term, and their products
+    are summed per document and cluster, so the plan is the same for any number of
+    clusters. `long` and `norms` should share a hash partitioning on the document.
+    While the centroids are small enough for Spark to broadcast, all of it then runs
+    inside those partitions. Without centroids every document gets cluster 0.
     A document that gets cluster 0 for want of a similar centroid has similarity 0.
     """
-    lengths = sorted((r["cluster_id"], r["norm"]) for r in vector_norms(centroids, "cluster_id").collect())
-    if not lengths:
-        return norms.select(doc_col, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("similarity"))
-    by_term = centroids.groupBy(key_col).agg(*[
-        F.sum(F.when(F.col("cluster_id") == cid, F.col("weight"))).alias(f"_w{i}") for i, (cid, _) in enumerate(lengths)])
-    dots = long.join(by_term, key_col).groupBy(doc_col).agg(*[
-        F.sum(F.col("weight") * F.col(f"_w{i}")).alias(f"_d{i}") for i in range(len(lengths))])
-
-    def scored(i: int, cid: int, length: float) -> Column:
-        sim = F.try_divide(F.col(f"_d{i}"), F.col("norm") * F.lit(length))
-        return F.when((sim > 0) & ~F.isnan(sim), F.struct(sim.alias("sim"), F.lit(-cid).alias("neg_id")))
-
-    best = F.array_max(F.array(*[scored(i, cid, length) for i, (cid, length) in enumerate(lengths)]))
-    labels = norms.join(dots, doc_col, "left").select(doc_col, best.alias("_best"))
+    lengths = vector_norms(centroids, "cluster_id").withColumnRenamed("norm", "_length")
+    entries = centroids.select("cluster_id", key_col, F.col("weight").alias("_weight"))
+    dots = long.join(entries, key_col).groupBy(doc_col, "cluster_id").agg(
+        F.sum(F.col("weight") * F.col("_weight")).alias("_dot"))
+    sim = F.try_divide(F.col("_dot"), F.col("norm") * F.col("_length"))
+    # One length per cluster: bounded by their number.
+    sims = dots.join(F.broadcast(lengths), "cluster_id").join(norms, doc_col).select(doc_col, "cluster_id", sim.alias("sim"))
+    best = sims.where((F.col("sim") > 0) & ~F.isnan("sim")).groupBy(doc_col).agg(
+        F.max(F.struct("sim", (-F.col("cluster_id")).alias("neg_id"))).alias("_best"))
+    labels = norms.join(best, doc_col, "left")
     return labels.select(doc_col, F.coalesce(-F.col("_best.neg_id"), F.lit(0)).cast("int").alias("cluster_id"),
                          F.coalesce("_best.sim", F.lit(0.0)).alias("similarity"))
 

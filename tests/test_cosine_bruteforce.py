@@ -8,6 +8,8 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import duckdb
 
+from quizlens.operators.cosine import assign_cosine
+from quizlens.operators.sparse import vector_norms
 from quizlens.plans import cluster_jobs
 from tests.helpers import rows_of
 
@@ -153,3 +155,17 @@ def test_assign_term_vectors_matches_python(spark, data_root):
     want = _assign(lines, {c: dict(v) for c, v in centroids.items()})
     got = {line_id: (i, c) for line_id, i, c in rows_of(cluster_jobs.assign_term_vectors_job(spark, sf_dir))}
     assert got == {line_id: (ids[line_id], c) for line_id, c in want.items()}
+
+
+def test_many_clusters_match_python(spark, data_root):
+    sf_dir = f"{data_root}/sf0.01"
+    vectors, _ = _vectors(sf_dir)
+    centroids = {i: dict(vectors[d]) for i, d in enumerate(sorted(vectors)[::2])}
+
+    def long(rows, name):
+        return spark.createDataFrame([(i, t, w) for i, v in rows.items() for t, w in v.items()], f"{name}, term_id long, weight double")
+
+    docs = long(vectors, "doc_id long")
+    got = assign_cosine(docs, vector_norms(docs), long(centroids, "cluster_id int"))
+    assert len(centroids) > 50
+    assert dict(rows_of(got)) == _assign(vectors, centroids)

@@ -181,18 +181,22 @@ def check_vector_text(pairs: DataFrame, id_col: str = "doc_id", id_type: str = "
 def import_sparse_vectors(pairs: DataFrame, id_col: str = "doc_id", id_type: str = "bigint") -> DataFrame:
     """(id, vector) from 'index:weight/' text; repeated indexes are summed.
 
-    Rows holding a piece that does not read as integer:number are left out
-    (see rejected_vector_text). Centroid text reads the same way with
-    id_col='cluster_id' and id_type='int'.
+    Each row is read by itself, without a shuffle, and gives one row; a text
+    without entries gives the empty vector. Rows holding a piece that does not
+    read as integer:number are left out (see rejected_vector_text). Centroid
+    text reads the same way with id_col='cluster_id' and id_type='int'.
     """
     good = check_vector_text(pairs, id_col, id_type).where(F.col("reason").isNull())
-    entries = good.select(id_col, F.explode_outer("_pieces").alias("p")).select(
-        id_col,
-        F.split_part(F.col("p"), F.lit(":"), F.lit(1)).cast("bigint").alias("term_id"),
-        parse_decimal(F.split_part(F.col("p"), F.lit(":"), F.lit(2))).alias("weight"),
-    )
-    # A readable row whose text holds no entry gives the empty vector.
-    return to_map(sum_entries(entries, id_col), id_col)
+    entries = F.array_sort(F.transform("_pieces", lambda p: F.struct(
+        F.split_part(p, F.lit(":"), F.lit(1)).cast("bigint").alias("k"),
+        parse_decimal(F.split_part(p, F.lit(":"), F.lit(2))).alias("v"))))
+    # Equal indexes now stand side by side: each run of them, from its start to the next one's, is summed.
+    starts = F.array_compact(F.transform("_e", lambda e, i: F.when(~F.get("_e", i - 1)["k"].eqNullSafe(e["k"]), i)))
+    vector = F.map_from_entries(F.transform("_starts", lambda start, i: F.struct(
+        F.get("_e", start)["k"],
+        F.aggregate(F.slice("_e", start + 1, F.coalesce(F.get("_starts", i + 1), F.size("_e")) - start),
+                    F.lit(0.0), lambda total, e: total + e["v"]))))
+    return good.select(id_col, entries.alias("_e")).select("*", starts.alias("_starts")).select(id_col, vector.alias("vector"))
 
 
 def rejected_vector_text(pairs: DataFrame) -> DataFrame:

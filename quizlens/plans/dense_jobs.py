@@ -55,7 +55,8 @@ def fit_dense_kmeans(points: DataFrame, start: dense.Centres, folder: str, thres
     """Run Euclidean k-means passes from `start`, storing state under `folder`.
 
     `points` holds `features`; it is kept (memory, then disk) for the passes.
-    Starting again on the same folder resumes after the last stored pass.
+    Starting again on the same folder resumes after the last stored pass. The last
+    two sets of centres are written as text files once the run ends.
     """
     spark = points.sparkSession
     dim = len(start[0][1])
@@ -65,8 +66,6 @@ def fit_dense_kmeans(points: DataFrame, start: dense.Centres, folder: str, thres
         history.write(0, dense.centres_frame(spark, start))
         stored = [0]
     done = stored[-1]
-    # A run may have stopped after storing an iteration and before writing its files.
-    _write_centre_files(history, folder, done)
     current = dense.collect_centres(history.read(done))
     kept = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -76,9 +75,9 @@ def fit_dense_kmeans(points: DataFrame, start: dense.Centres, folder: str, thres
             new = dense.collect_centres(dense.update_dense_centroids(assigned, current, dim))
             shift = dense.shift_between(current, new)
             if shift < threshold or pass_no >= max_passes:
+                _write_centre_files(history, folder, done)
                 return DenseFit(current, new, pass_no, shift)
             history.write(pass_no, dense.centres_frame(spark, new))
-            _write_centre_files(history, folder, pass_no)
             done, current = pass_no, new
     finally:
         kept.unpersist()

@@ -19,16 +19,15 @@ from quizlens.sources import files
 
 def write_sequence_table(df: DataFrame, path: str, key: str = "key", value: str = "value",
                          mode: str = "overwrite") -> None:
-    """Write (key, value) rows as a SequenceFile folder; mode 'overwrite' replaces it."""
-    spark = df.sparkSession
-    if files.exists(spark, path):
-        if mode != "overwrite":
-            raise FileExistsError(f"output folder {path} already exists")
-        files.remove_own_folder(spark, path)
+    """Write (key, value) rows as a SequenceFile folder.
+
+    With mode 'overwrite' it takes the place of an older one (see files.write_whole).
+    """
     int_key = isinstance(df.schema[key].dataType, IntegerType)
     key_col = F.col(key) if int_key else F.col(key).cast("string")
     pairs = df.select(key_col.alias("k"), F.col(value).cast("string").alias("v"))
-    pairs.rdd.map(lambda row: (row["k"], row["v"])).saveAsSequenceFile(path)
+    rows = pairs.rdd.map(lambda row: (row["k"], row["v"]))
+    files.write_whole(df.sparkSession, path, rows.saveAsSequenceFile, mode)
 
 
 def read_sequence_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -76,14 +76,10 @@ def write_lines(df: DataFrame, path: str, columns: Sequence[str], mode: str = "e
     A value holding TAB, LF or CR would break the line format, so the write
     fails and leaves no output. With `aside`, such rows are stored as a table in
     that new folder instead, with the name of the first such column as `reason`.
-    With the default mode an existing folder is an error; pass mode='overwrite'
-    to replace it.
+    With the default mode an existing folder is an error; with mode='overwrite'
+    the new lines take its place once all are written (see files.write_whole).
     """
-    spark = df.sparkSession
-    if mode not in ("errorifexists", "error", "overwrite"):
-        raise ValueError(f"unsupported mode {mode!r}")
-    existed = files.exists(spark, path)
-    if existed and mode != "overwrite":
+    if mode != "overwrite" and files.exists(df.sparkSession, path):
         raise FileExistsError(f"output folder {path} already exists")
     if aside:
         reason = F.coalesce(*[F.when(_breaks(c), F.lit(f"{c} holds a TAB or line break")) for c in columns])
@@ -91,15 +87,7 @@ def write_lines(df: DataFrame, path: str, columns: Sequence[str], mode: str = "e
         df = df.where(reason.isNull())
     text = [_checked(F.coalesce(F.col(c).cast("string"), F.lit("")), c) for c in columns]
     line = F.concat_ws("\t", *text).alias("value")
-    if existed:
-        # Every value is checked before the old output goes.
-        df.select(line).write.format("noop").mode("overwrite").save()
-    try:
-        df.select(line).write.mode("overwrite" if existed else "errorifexists").text(path)
-    except Exception:
-        if not existed:
-            files.remove_own_folder(spark, path)
-        raise
+    files.write_whole(df.sparkSession, path, df.select(line).write.text, mode)
 
 
 def write_pairs(df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists", aside: str | None = None) -> None:
@@ -111,7 +99,11 @@ def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     """Write df as parquet and return the stored table read back.
 
     Downstream work then reads the stored result instead of recomputing its
-    lineage, which also survives the loss of executors.
+    lineage, which also survives the loss of executors. An older table stays in
+    place until the new one is complete (see files.write_whole), so df may read it.
     """
-    df.write.mode(mode).parquet(path)
+    if mode == "overwrite" and files.exists(df.sparkSession, path):
+        files.write_whole(df.sparkSession, path, df.write.parquet, mode)
+    else:
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

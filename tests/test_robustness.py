@@ -10,8 +10,9 @@ from quizlens.functions.json import parse_object
 from quizlens.operators import dense, exam, sparse
 from quizlens.operators import text as textops
 from quizlens.plans import cluster_jobs, dense_jobs, exam_jobs, text_jobs
-from quizlens.sources import text
+from quizlens.sources import files, text
 from quizlens.sources.history import IterationHistory
+from quizlens.sources.sequence import read_sequence_table, write_sequence_table
 from quizlens.streaming import jobs as stream_jobs
 from tests.helpers import rows_of
 
@@ -60,6 +61,27 @@ def test_a_failed_overwrite_keeps_the_old_lines(spark, scratch):
     assert [r.value for r in spark.read.text(f"{scratch}/out").collect()] == ["a\t1"]
 
 
+def test_any_failed_write_keeps_the_old_table(spark, scratch):
+    rows = spark.createDataFrame([(1, "0:1/")], "key bigint, value string")
+    broken = rows.withColumn("value", F.raise_error(F.lit("made to fail")).cast("string"))
+    text.save_table(rows, f"{scratch}/table")
+    write_sequence_table(rows, f"{scratch}/seq")
+    for write in (lambda: text.save_table(broken, f"{scratch}/table", "overwrite"), lambda: write_sequence_table(broken, f"{scratch}/seq")):
+        with pytest.raises(Exception, match="made to fail"):
+            write()
+    assert rows_of(spark.read.parquet(f"{scratch}/table")) == rows_of(rows)
+    assert rows_of(read_sequence_table(spark, f"{scratch}/seq", rows.schema)) == rows_of(rows)
+    assert sorted(files.child_folders(spark, scratch)) == ["seq", "table"]
+
+
+def test_a_table_can_be_rewritten_from_itself(spark, scratch):
+    table = text.save_table(spark.range(3), f"{scratch}/table")
+    again = text.save_table(table.select((F.col("id") + 1).alias("id")), f"{scratch}/table", "overwrite")
+    assert rows_of(again) == [(1,), (2,), (3,)]
+    kept = [n for n in files.child_folders(spark, scratch) if n.startswith("_table.before-")]
+    assert rows_of(spark.read.parquet(f"{scratch}/{kept[0]}")) == [(0,), (1,), (2,)] and len(kept) == 1
+
+
 def test_a_resumed_dense_fit_mends_its_centre_files(spark, scratch):
     points = spark.createDataFrame([([float(i % 7), float(i % 5)],) for i in range(70)], "features array<double>")
     start = [(0, [0.0, 0.0]), (1, [6.0, 4.0])]

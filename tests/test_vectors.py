@@ -97,6 +97,14 @@ def test_vector_text_round_trip(spark):
     assert rows_of(sparse.rejected_vector_text(bad), ["key", "reason"]) == [("4", "bad_piece")]
 
 
+def test_vector_text_is_read_row_by_row(spark):
+    rows = [("7", "5:1.5/2:1/5:2/2:1/9:-1/5:0.25/"), ("8", ""), ("9", "1:1/x:2/"), ("7", "3:1/")]
+    got = sparse.import_sparse_vectors(spark.createDataFrame(rows, "key string, value string"))
+    assert sorted((r.doc_id, sorted(r.vector.items())) for r in got.collect()) == [
+        (7, [(2, 2.0), (5, 3.75), (9, -1.0)]), (7, [(3, 1.0)]), (8, [])]
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def _long(spark, vectors):
     rows = [(d, k, w) for d, v in vectors.items() for k, w in v.items()]
     return spark.createDataFrame(rows, "doc_id bigint, term_id bigint, weight double")

@@ -31,6 +31,14 @@ def parse_object(text: Column) -> Column:
     return F.when(alone & F.schema_of_variant(variant).startswith("OBJECT"), variant)
 
 
+def is_object(text: Column) -> Column:
+    """Whether the text is one complete JSON object, which may repeat names (parse_object refuses those)."""
+    # Brackets of two kinds, for the reason given in parse_object.
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone = F.json_object_keys(F.concat(F.lit('{"object":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(listed & alone & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
 def _kind(variant: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, path, "variant"))
 

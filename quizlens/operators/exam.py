@@ -308,6 +308,38 @@ def account_weak_topics(log: DataFrame, topics: DataFrame, line_col: str = "line
         F.sum("n").alias("mistakes"), F.count(F.lit(1)).alias("questions"))
 
 
+def answer_entries(log: DataFrame, line_col: str = "line") -> DataFrame:
+    """(log_id, entry_no, account, qid, kid, answer, is_right, answered_at): one row per answer in the log.
+
+    An entry is read as in chosen_answers, but needs no answer; a cut-off line
+    keeps its complete entries. kid and answer are null unless they are texts,
+    is_right unless it is '1' or '-1', account if the line has no TAB. entry_no
+    counts a line's entries from 0.
+    """
+    def typed(v: Column) -> Column:
+        qid = F.coalesce(J.typed_field(v, "$.qid", "string"), J.typed_field(v, "$.qid", "bigint").cast("string"))
+        right = J.typed_field(v, "$.is_right", "string")
+        return F.struct(qid.alias("qid"), J.typed_field(v, "$.kid", "string").alias("kid"), J.typed_field(v, "$.answer", "string").alias("answer"),
+                        F.when(right == "1", True).when(right == "-1", False).alias("is_right"))
+
+    account = F.when(F.contains(F.col(line_col), F.lit("\t")), F.substring_index(line_col, "\t", 1))
+    objects = F.transform(F.regexp_extract_all(F.col(line_col), F.lit(r"\{[^{}]*\}"), 0), F.try_parse_json)
+    entries = F.filter(F.transform(objects, typed), lambda e: e["qid"] != "")
+    return log.select("log_id", account.alias("account"), "answered_at", F.posexplode(entries).alias("entry_no", "_e")).select(
+        "log_id", "entry_no", "account", "_e.*", "answered_at")
+
+
+def broken_log_lines(log: DataFrame, line_col: str = "line") -> DataFrame:
+    """(log_id, line, reason) of the lines that aren't an account, a TAB and one complete JSON object.
+
+    A sheet that lists a question twice repeats a name in its object, which is sound.
+    """
+    after = F.expr(f"substring(`{line_col}`, instr(`{line_col}`, '\t') + 1)")
+    reason = (F.when(F.coalesce(F.instr(line_col, "\t"), F.lit(0)) < 2, "no_account")
+              .when(~J.is_object(after), "not_one_object"))
+    return log.select("log_id", F.col(line_col).alias("line"), reason.alias("reason")).where("reason is not null")
+
+
 def chosen_answers(log: DataFrame, line_col: str = "line") -> DataFrame:
     """(qid, answer, chosen): how often each answer was given, over all complete entries of the log.
 

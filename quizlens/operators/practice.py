@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from quizlens.functions.days import micros, utc_day
 from quizlens.operators.as_of import last_version
 from quizlens.operators.exam import extract_question_ids, question_ids
+from quizlens.operators.numbering import number_rows
 
 IDLE_MINUTES = 30
+PLAN_SIZE = 10
 
 
 def with_account(log: DataFrame, line_col: str = "line") -> DataFrame:
@@ -106,3 +108,30 @@ def accounts_by_question(sketches: DataFrame, period: Column) -> DataFrame:
     named = sketches.withColumn("period", F.explode(period) if "array" in sketches.select(period).dtypes[0][1] else period)
     merged = named.where("period is not null").groupBy("period", "qid").agg(F.hll_union_agg("accounts").alias("accounts"))
     return merged.select("period", "qid", F.hll_sketch_estimate("accounts").cast("double").alias("accounts"))
+
+
+def practice_plan(missed: DataFrame, counts: DataFrame, topics: DataFrame, size: int = PLAN_SIZE) -> DataFrame:
+    """(account, rank, id, topic): up to `size` questions for each account, from the topic on which it makes most mistakes.
+
+    `missed` has a row (account, qid) per mistake, `counts` (qid, mistakes) over all
+    accounts and `topics` (id, topic). Questions that most others miss come first,
+    then those with the smaller id; what the account has missed itself is left out.
+    Ties between topics go to the first in binary order. Accounts without a mistake
+    on a known topic, or with nothing left to offer, get no row.
+
+    The bank is numbered by topic and rank. An account that has missed m questions
+    of its topic needs the first m + size numbers of it at most, so it looks up just these.
+    """
+    banked = topics.select("id", "topic", F.col("id").cast("string").alias("qid"))
+    own = missed.groupBy("account", "qid").agg(F.count(F.lit(1)).alias("n"))
+    by_topic = own.join(banked, "qid").groupBy("account", "topic").agg(F.sum("n").alias("mistakes"), F.count(F.lit(1)).alias("m"))
+    weakest = by_topic.groupBy("account").agg(F.min(F.struct(-F.col("mistakes"), "topic", "m")).alias("w")).select("account", "w.topic", "w.m")
+
+    ranked = number_rows(banked.join(counts, "qid", "left").select("id", "qid", "topic", F.coalesce("mistakes", F.lit(0)).alias("mistakes")),
+                         ["topic", F.col("mistakes").desc(), "id"], "place")
+    spans = ranked.groupBy("topic").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    last = F.least("last", F.col("first") + F.col("m") + (size - 1))
+    wanted = weakest.join(spans, "topic").select("account", F.explode(F.sequence("first", last)).alias("place"))
+    offered = wanted.join(ranked, "place").join(own, ["account", "qid"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("account").orderBy("place"))
+    return offered.withColumn("rank", rank).where(F.col("rank") <= size).select("account", "rank", "id", "topic")

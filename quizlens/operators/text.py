@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quizlens.config import run_folder
 from quizlens.functions.strings import tokens as token_array
+from quizlens.operators.numbering import number_rows
 from quizlens.sources.text import save_table
 
-# monotonically_increasing_id keeps the partition index above this many bits.
-_ROW_BITS = 33
-
 
 def tokenize(lines: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ("line_id", "doc_id")) -> DataFrame:
     """One row per token: the `keep` columns, position (0-based in its line) and word.
@@ -88,27 +86,6 @@ def tf_idf(lines: DataFrame, text_col: str = "value", doc_col: str = "doc_id") -
 def build_dictionary(terms: DataFrame, term_col: str = "term", partitions: int | None = None) -> DataFrame:
     """(term, term_id): distinct terms numbered from 0 in UTF-8 byte order, without gaps.
 
-    Terms are range-partitioned and sorted within each partition, so every
-    partition holds one contiguous run of the order. A term's id is its row
-    position inside its partition plus the number of terms in all earlier
-    partitions; only one count per partition goes through a small window, and
-    no task ever sorts the whole vocabulary.
+    No task ever sorts the whole vocabulary (see number_rows).
     """
-    spark = terms.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = terms.select(F.col(term_col).alias("term")).distinct()
-    ranged = (
-        distinct.repartitionByRange(partitions, "term")
-        .sortWithinPartitions("term")
-        .select("term", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
-        .checkpoint(eager=True)
-    )
-    local = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
-    )
-    # One row per partition, so the offsets table is bounded by the partition count.
-    numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.select("term", (F.col("_offset") + local).alias("term_id"))
+    return number_rows(terms.select(F.col(term_col).alias("term")).distinct(), ["term"], "term_id", partitions)

@@ -1,5 +1,6 @@
 """Jobs about practice accounts, searches and seeds against plain Python runs over the same tables."""
 
+import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quizlens.operators import as_of, dense, neighbours, practice, search, seeding, term_vectors
+from quizlens.operators import as_of, dense, exam, neighbours, practice, search, seeding, term_vectors
 from quizlens.plans import cluster_jobs, dense_jobs, exam_jobs, practice_jobs
 from quizlens.streaming import incremental as inc
 from quizlens.streaming import jobs as stream_jobs
@@ -275,3 +276,57 @@ def test_repeated_mistakes_in_batches(spark, data_root, scratch, sf):
         stream = inc.source_stream(spark, f"{scratch}/landing", log.schema, max_files_per_trigger=1)
         streams.stream_repeated_mistakes(stream, f"{scratch}/alerts", f"{scratch}/checkpoint")
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/alerts").drop("batch_id").collect())) == want
+
+
+@pytest.mark.parametrize("sf", TABLES)
+def test_practice_plan(spark, data_root, sf):
+    sf_dir = f"{data_root}/{sf}"
+    topics = dict(rows_of(exam_jobs.question_topics_job(spark, sf_dir)))
+    counts = Counter(q for r in read(sf_dir, "answer_log") for q in ids_of(r["line"] or ""))
+    own, weak = defaultdict(set), defaultdict(Counter)
+    known = {str(i): t for i, t in topics.items()}
+    for _, account, q in missed(sf_dir):
+        own[account].add(q)
+        if q in known:
+            weak[account][known[q]] += 1
+    order = sorted(topics, key=lambda i: (-counts[str(i)], i))
+    want = []
+    for account, by_topic in weak.items():
+        topic = min(by_topic, key=lambda t: (-by_topic[t], t.encode()))
+        offered = [i for i in order if topics[i] == topic and str(i) not in own[account]][:10]
+        want += [(account, rank, i, topic) for rank, i in enumerate(offered, 1)]
+    assert want and rows_of(practice_jobs.practice_plan_job(spark, sf_dir)) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("sf", TABLES)
+def test_import_answer_log(spark, data_root, scratch, sf):
+    log = spark.read.parquet(f"{data_root}/{sf}/answer_log.parquet")
+    want, broken = [], set()
+    for r in read(f"{data_root}/{sf}", "answer_log"):
+        line, n = r["line"] or "", 0
+        for piece in re.findall(r"\{[^{}]*\}", line):
+            e = as_object(piece)
+            qid = e and e.get("qid")
+            if qid and type(qid) in (str, int) or type(qid) is int:
+                kid, answer = [e.get(k) if isinstance(e.get(k), str) else None for k in ("kid", "answer")]
+                right = {"1": True, "-1": False}.get(e.get("is_right"))
+                want.append((r["log_id"], n, line.split("\t")[0] if "\t" in line else None, str(qid), kid, answer, right, r["answered_at"]))
+                n += 1
+        account, _, rest = line.partition("\t")
+        if not account or as_object(rest) is None:
+            broken.add(r["log_id"])
+    for _ in range(2):  # a second run doubles nothing
+        got = practice_jobs.import_answer_log(log, scratch)
+    assert rows_of(got.withColumn("answered_at", F.col("answered_at").cast("string"))) == rows_of(
+        spark.createDataFrame(want, got.schema).withColumn("answered_at", F.col("answered_at").cast("string")))
+    assert {r.log_id for r in spark.read.parquet(f"{scratch}/broken_lines").collect()} == broken
+    chosen = got.where("answer is not null").groupBy("qid", "answer").count()
+    assert rows_of(chosen) == rows_of(exam.chosen_answers(log))
+
+
+def as_object(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None

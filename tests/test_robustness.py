@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quizlens.functions.json import parse_object
+from quizlens.functions.json import is_object, parse_object
 from quizlens.operators import dense, exam, sparse
 from quizlens.operators import text as textops
 from quizlens.plans import cluster_jobs, dense_jobs, exam_jobs, text_jobs
@@ -189,3 +189,10 @@ def test_rows_that_cannot_be_lines_are_stored_aside(spark, scratch):
     text.write_pairs(rows, f"{scratch}/lines", "k", "v", aside=f"{scratch}/aside")
     assert rows_of(text.read_lines(spark, f"{scratch}/lines")) == [("\tf",), ("a\tb",)]
     assert rows_of(spark.read.parquet(f"{scratch}/aside")) == [("c", "d\te", "v holds a TAB or line break")]
+
+
+def test_only_one_complete_object_is_an_object(spark):
+    texts = {'{"a":1,"a":{"b":[2]}}': True, " {} ": True, '{"a":1': False, '{"a":1}}': False, '{"a":1}]': False, '{},{}': False, "[1]": False, "": False,
+             '{"a":1}],[{}': False, "7": False, None: False}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_object(F.col("t"))).collect()
+    assert dict(map(tuple, got)) == texts

@@ -20,6 +20,7 @@ from quizlens.llm.common import per_text, without
 
 VOCABULARY = "word_bpe_49k.json"
 _MEMO = 1_000_000  # words whose counts a task remembers before it starts afresh
+_MEMO_LETTERS = 64  # longer ones, such as texts without spaces, rarely return and would fill the memory
 
 # Up to here (Latin letters) every Unicode version agrees on letters, case and
 # composition, so Python's tables give what the tokenizer's own would.
@@ -35,13 +36,15 @@ def whole_tokens(tokenizer: Tokenizer) -> list[str]:
 
 
 class _Memo(dict):
-    """Counts by key; a missing one is worked out and kept."""
+    """Counts by key; a missing one is worked out, and kept unless the key is long."""
 
     def __init__(self, known: dict[str, int], count) -> None:
         super().__init__(known)
         self.known, self.count = known, count
 
     def __missing__(self, key: str) -> int:
+        if len(key) > _MEMO_LETTERS:
+            return self.count(key)
         if len(self) > _MEMO + len(self.known):
             self.clear()
             self.update(self.known)

@@ -2,14 +2,17 @@
 
 import json
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from quizlens.operators import as_of, dense, exam, neighbours, practice, search, seeding, term_vectors
@@ -278,6 +281,29 @@ def test_repeated_mistakes_in_batches(spark, data_root, scratch, sf):
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/alerts").drop("batch_id").collect())) == want
 
 
+def test_repeated_mistakes_over_many_batches(spark, scratch):
+    # Made-up answer sheets over 120 days; some arrive up to 20 days late.
+    rng, begin = random.Random(5), datetime(2026, 1, 1)
+    rows = [Row(log_id=i, line=f'{rng.choice("abc")}\t{{"1":{{"qid":"{rng.choice("12345678")}","kid":"1"}}}}',
+                answered_at=begin + timedelta(days=i / 10 - rng.choice([0, 0, 0, 20 * rng.random()]))) for i in range(1200)]
+    log = spark.createDataFrame(rows).coalesce(1)
+    for n in range(24):
+        log.where(f"log_id div 50 = {n}").write.mode("append").parquet(f"{scratch}/landing")
+        stream = inc.source_stream(spark, f"{scratch}/landing", log.schema)
+        streams.stream_repeated_mistakes(stream, f"{scratch}/alerts", f"{scratch}/checkpoint")
+    want = plain_alerts([r.asDict() for r in rows])
+    assert len(want) > 50 and sorted(map(tuple, spark.read.parquet(f"{scratch}/alerts").drop("batch_id").collect())) == want
+
+
+def test_one_call_finds_the_repeated_mistakes_of_many_accounts():
+    misses = [(f"{account:05}", "1", line, line * 1000, None) for account in range(5000) for line in range(1, 4)]
+    columns = [pa.array(c) for c in zip(*misses)]
+    table = pa.table([*columns[:4], columns[4].cast(pa.bool_())], ["account", "qid", "log_id", "at", "alert"])
+    # Record batches of 7 rows end within accounts.
+    found = pa.Table.from_batches(streams._third_misses(iter(table.to_batches(7)))).to_pylist()
+    assert [(r["account"], r["log_id"]) for r in found if r["alert"]] == [(f"{account:05}", 3) for account in range(5000)]
+
+
 @pytest.mark.parametrize("sf", TABLES)
 def test_practice_plan(spark, data_root, sf):
     sf_dir = f"{data_root}/{sf}"

@@ -3,7 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from quizlens.functions import json as J
 from quizlens.operators import dense, exam
 from quizlens.operators.cosine import nearest_centroids
 from quizlens.operators.sparse import vector_norms
@@ -105,3 +107,14 @@ def test_repeated_centres_are_one_and_conflicting_ones_fail(spark):
     assert rows_of(dense.read_dense_centroids(lines)) == [(5, (1.0, 2.0)), (6, (1.0, 2.0))]
     with pytest.raises(ValueError, match="different coordinates"):
         dense.read_dense_centroids(lines.union(spark.createDataFrame([("6\t1 3",)], "line string"))).collect()
+
+
+def test_conditions_on_fields_dont_parse_records_again(spark, pieces, capsys):
+    def parsed(df):
+        df.explain()
+        return capsys.readouterr().out.count("parseJson")
+
+    once = parsed(pieces.select(J.parse_object(F.col("record")).alias("v")))
+    checked = exam.check_questions(pieces, ("id", "topic")).where("reason is null and id is not null")
+    assert once and parsed(checked) == once
+    assert parsed(exam.parse_questions(pieces).where("id is not null")) == once

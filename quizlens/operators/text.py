@@ -41,6 +41,24 @@ def approx_vocabulary_size(lines: DataFrame, text_col: str = "value", rsd: float
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
+def whole_term_counts(docs: DataFrame, tokens_col: str, doc_col: str) -> DataFrame:
+    """(doc_id, term, count, doc_tokens) of arrays of tokens that each hold a whole document.
+
+    Each array is sorted and counted by itself, so a task needs no memory for the
+    terms of all its documents.
+    """
+    # As exploded arrays, both are made once a document and not again for each of its terms.
+    once = lambda array: F.explode(F.array(array))
+    ordered = docs.select(doc_col, once(F.sort_array(F.filter(tokens_col, lambda t: t.isNotNull()))).alias("_terms"))
+    begins = F.transform("_terms", lambda t, i: F.when((i == 0) | (t != F.get("_terms", i - 1)), i))
+    runs = ordered.select(doc_col, "_terms", once(F.filter(begins, lambda i: i.isNotNull())).alias("_begins"))
+    tokens = F.size("_terms")
+    each = runs.select(doc_col, "_terms", "_begins", F.posexplode("_begins").alias("_run", "_begin"))
+    count = F.coalesce(F.get("_begins", F.col("_run") + 1), tokens) - F.col("_begin")
+    return each.select(doc_col, F.get("_terms", F.col("_begin")).alias("term"), count.cast("long").alias("count"),
+                       tokens.cast("long").alias("doc_tokens"))
+
+
 def term_counts(lines: DataFrame, text_col: str = "value", doc_col: str = "doc_id") -> DataFrame:
     """(doc_id, term, count, doc_tokens): occurrences of each term per document.
 
@@ -72,13 +90,14 @@ def tf_idf_from_counts(counts: DataFrame, n_docs: int, doc_col: str = "doc_id")
     return joined.select(doc_col, "term", weight.alias("weight"))
 
 
-def tf_idf(lines: DataFrame, text_col: str = "value", doc_col: str = "doc_id") -> DataFrame:
+def tf_idf(lines: DataFrame, text_col: str = "value", doc_col: str = "doc_id", whole: bool = False) -> DataFrame:
     """TF-IDF weights of every (document, term) pair of the text, or of arrays of tokens.
 
-    The term counts are stored in the shared checkpoint folder, so the text is
+    `whole` says that the rows are arrays of tokens and each is a document of its
+    own, which takes less memory. The term counts are stored in the shared checkpoint folder, so the text is
     tokenized once and the document count reads one column of them.
     """
-    counts = save_table(term_counts(lines, text_col, doc_col), run_folder(lines.sparkSession, "term-counts"))
+    counts = save_table((whole_term_counts if whole else term_counts)(lines, text_col, doc_col), run_folder(lines.sparkSession, "term-counts"))
     n_docs = counts.select(doc_col).distinct().count()
     return tf_idf_from_counts(counts, n_docs, doc_col)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quizlens.functions import json as J
-from quizlens.operators import dense, exam
+from quizlens.operators import dense, exam, text
 from quizlens.operators.cosine import nearest_centroids
 from quizlens.operators.sparse import vector_norms
 from quizlens.operators.text import tf_idf
@@ -118,3 +118,12 @@ def test_conditions_on_fields_dont_parse_records_again(spark, pieces, capsys):
     checked = exam.check_questions(pieces, ("id", "topic")).where("reason is null and id is not null")
     assert once and parsed(checked) == once
     assert parsed(exam.parse_questions(pieces).where("id is not null")) == once
+
+
+def test_whole_documents_are_counted_without_grouping_terms(spark, capsys):
+    rows = [(1, ["b", "a", "b", None, "c", "b"]), (2, []), (3, None), (4, [None]), (5, ["中"]), (6, ["a", "a"])]
+    docs = spark.createDataFrame(rows, "id int, terms array<string>")
+    counted = text.whole_term_counts(docs, "terms", "id")
+    assert rows_of(counted) == rows_of(text.term_counts(docs, "terms", "id").select(counted.columns)) and counted.count() == 5
+    counted.explain()
+    assert "Aggregate" not in capsys.readouterr().out

@@ -201,13 +201,13 @@ def cluster_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_texts(spark: SparkSession, lines: DataFrame, out: str, k: int = K, seed: int = SEED,
-                  max_passes: int = MAX_PASSES) -> DataFrame:
-    """(doc_id, cluster_id) for every document with a token, from raw text lines or arrays of tokens.
+                  max_passes: int = MAX_PASSES, whole: bool = False) -> DataFrame:
+    """(doc_id, cluster_id) for every document with a token, from raw text lines or arrays of tokens (`whole`: see tf_idf).
 
     Writes the weight table, the dictionary, the document vectors, the
     centroid history and the labels under `out`.
     """
-    weights = text.save_table(textops.tf_idf(lines), f"{out}/weights")
+    weights = text.save_table(textops.tf_idf(lines, whole=whole), f"{out}/weights")
     dictionary = text.save_table(textops.build_dictionary(weights.select("term")), f"{out}/dictionary")
     # The dictionary grows with the text, so the join is left to adaptive execution.
     long = weights.join(dictionary, "term").select("doc_id", "term_id", "weight")
@@ -231,7 +231,7 @@ def cluster_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, cluster_id): the banked questions grouped by the wording of their latest content."""
     lists = exam_jobs.question_term_lists(spark, data_dir).select(F.col("id").alias("doc_id"), F.col("terms").alias("value"))
-    labels = cluster_texts(spark, lists, run_folder(spark, "cluster_questions"))
+    labels = cluster_texts(spark, lists, run_folder(spark, "cluster_questions"), whole=True)
     return labels.select(F.col("doc_id").alias("id"), "cluster_id")
 
 

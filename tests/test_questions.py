@@ -11,7 +11,7 @@ from quizlens.operators.cosine import nearest_centroids
 from quizlens.operators.sparse import vector_norms
 from quizlens.operators.text import tf_idf
 from quizlens.plans import exam_batch
-from quizlens.plans.cluster_jobs import cluster_keywords, cluster_topic_profile
+from quizlens.plans.cluster_jobs import cluster_keywords, cluster_texts, cluster_topic_profile
 from tests.helpers import rows_of, same_rows
 
 M = "{%QUES%}"
@@ -127,3 +127,10 @@ def test_whole_documents_are_counted_without_grouping_terms(spark, capsys):
     assert rows_of(counted) == rows_of(text.term_counts(docs, "terms", "id").select(counted.columns)) and counted.count() == 5
     counted.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_questions_are_clustered_from_whole_term_lists(spark, scratch, monkeypatch):
+    docs = spark.createDataFrame([(i, [f"t{i % 3}", "a", f"u{i}"]) for i in range(12)], "doc_id int, value array<string>")
+    want = rows_of(cluster_texts(spark, docs, f"{scratch}/grouped", k=2))
+    monkeypatch.setattr(text, "term_counts", None)
+    assert rows_of(cluster_texts(spark, docs, f"{scratch}/whole", k=2, whole=True)) == want

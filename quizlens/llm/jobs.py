@@ -22,11 +22,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes of each document."""
-    rows = mixing.count_words(_table(spark, data_dir, "documents"))
+    """Mix all sources, weighted 1, 2, 3 in turn, and count the words that the mix holds of each document."""
+    rows = mixing.count_words(_table(spark, data_dir, "documents"), F.struct("text").alias("doc"))
     found = mixing.source_words(rows)
     sources = mixing.plan_sources(found, mixing.weigh_in_turn(found))
-    taken = mixing.words_taken(rows, sources)
+    taken = mixing.words_taken(mixing.mix_stretches(rows, sources))
     targets = F.broadcast(spark.createDataFrame([(s.name, s.words, s.target) for s in sources],
                                                 "name string, source_size long, target double"))
     return (

@@ -204,15 +204,6 @@ def pack(rows: DataFrame, sources: list[Source], block_words: int = BLOCK_WORDS)
     return pieces.select("row", "source", "block", (low - F.col("start")).alias("first"), (high - low).alias("n"))
 
 
-def words_taken(rows: DataFrame, sources: list[Source], seed: int = 0, block_words: int = BLOCK_WORDS,
-                slots_per_shard: int = SLOTS_PER_SHARD) -> DataFrame:
-    """(row, taken): the words the mix takes of each document it uses, repeats counted."""
-    uses = mix_slots(rows.sparkSession, sources, seed, slots_per_shard).groupBy("source", "block").agg(F.count("*").alias("times"))
-    # The planner can't see how many slots there are, and would broadcast them.
-    return pack(rows, sources, block_words).join(uses.hint("merge"), ["source", "block"]).groupBy("row").agg(
-        F.sum(F.col("n") * F.col("times")).alias("taken"))
-
-
 def _cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
     """For each text the stretches holding `n` words from word `first`, blanks inside them kept."""
     out = []
@@ -222,6 +213,27 @@ def _cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def mix_stretches(rows: DataFrame, sources: list[Source], seed: int = 0, block_words: int = BLOCK_WORDS,
+                  slots_per_shard: int = SLOTS_PER_SHARD) -> DataFrame:
+    """(row, doc, shard, slot, text): the mix, one row per stretch of a document in a slot.
+
+    `rows` are count_words rows with a struct `doc` that holds the text.
+    """
+    slots = mix_slots(rows.sparkSession, sources, seed, slots_per_shard)
+    # The planner can't see how many slots there are, and would broadcast them.
+    taken = pack(rows.select("row", "source", "words", "order"), sources, block_words).join(
+        slots.hint("merge"), ["source", "block"]).groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "first", "n")).alias("cuts"))
+    cut = F.pandas_udf(_cut, "array<string>")
+    return rows.join(taken, "row").select("row", "doc", "cuts", cut("doc.text", "cuts").alias("texts")).select(
+        "row", "doc", F.explode(F.arrays_zip("cuts", "texts")).alias("cut")).select(
+        "row", "doc", "cut.cuts.shard", "cut.cuts.slot", F.col("cut.texts").alias("text"))
+
+
+def words_taken(stretches: DataFrame) -> DataFrame:
+    """(row, taken): the words that the mix holds of each document it uses, repeats counted."""
+    return stretches.groupBy("row").agg(F.sum(F.regexp_count("text", F.lit(WORD))).cast("long").alias("taken"))
+
+
 def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 0,
                   block_words: int = BLOCK_WORDS, slots_per_shard: int = SLOTS_PER_SHARD) -> DataFrame:
     """The mixed documents: docs' columns, then shard and slot, one row per stretch of a document in a slot.
@@ -234,18 +246,11 @@ def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | None =
     """
     plain = without(docs, "shard", "slot")
     rows = count_words(plain, F.struct(*[f"`{c}`" for c in plain.columns]).alias("doc"))
-    slim = rows.select("row", "source", "words", "order")
-    found = source_words(slim)
+    found = source_words(rows)
     sources = plan_sources(found, weights or weigh_in_turn(found), block_words)
-    slots = mix_slots(docs.sparkSession, sources, seed, slots_per_shard)
-    taken = pack(slim, sources, block_words).join(slots.hint("merge"), ["source", "block"]).groupBy("row").agg(
-        F.collect_list(F.struct("shard", "slot", "first", "n")).alias("cuts"))
-    cut = F.pandas_udf(_cut, "array<string>")
-    out = rows.join(taken, "row").select("doc", "cuts", cut("doc.text", "cuts").alias("texts")).select(
-        "doc", F.explode(F.arrays_zip("cuts", "texts")).alias("cut"))
-    own = {"text": F.col("cut.texts"), "n_chars": F.length("cut.texts").cast("long")}
-    return out.select(*[own.get(c.lower(), F.col(f"doc.`{c}`")).alias(c) for c in plain.columns],
-                      F.col("cut.cuts.shard").alias("shard"), F.col("cut.cuts.slot").alias("slot"))
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mix_stretches(rows, sources, seed, block_words, slots_per_shard).select(
+        *[own.get(c.lower(), F.col(f"doc.`{c}`")).alias(c) for c in plain.columns], "shard", "slot")
 
 
 def weigh_in_turn(names) -> dict[str | None, int]:

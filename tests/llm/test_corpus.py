@@ -142,6 +142,17 @@ def test_mixed_texts_are_stretches_of_their_documents(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_words_taken_are_those_of_the_mixed_texts(spark, monkeypatch, tmp_path):
+    docs = spark.createDataFrame([(i, f"s{i % 3}", " ".join(f"{i}-{j}" for j in range(i % 40))) for i in range(200)],
+                                 "doc_id long, source string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mixes, stretches = [], mixing.mix_stretches
+    monkeypatch.setattr(mixing, "mix_stretches", lambda *a: mixes.append(stretches(*a)) or mixes[-1])
+    taken = {r.doc_id: r.taken for r in jobs.mix_sources_job(spark, str(tmp_path)).collect() if r.taken}
+    words = Counter(int(w.split("-")[0]) for r in mixes[0].collect() for w in r.text.split())
+    assert taken and taken == words
+
+
 @pytest.mark.parametrize("sf", TABLES)
 def test_shards_hold_every_document_once(spark, data_root, sf):
     want = sorted((d["doc_id"], len((d["text"] or "").encode()) + 8, zlib.crc32((d["text"] or "").encode()))

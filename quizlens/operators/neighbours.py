@@ -11,6 +11,7 @@ cosines are then computed in full.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,9 +30,14 @@ SAMPLE = 20_000
 MAX_LISTS = 4_096
 # Share of the sample's true neighbours that the searched lists must hold.
 RECALL = 0.98
-# Vectors compared at once, and candidates of each vector whose cosines are computed in full.
-BLOCK = 4_096
+# Asking vectors compared at once, and candidates of each vector whose cosines are computed in full.
+BLOCK = 1_024
 CANDIDATES = 24
+# Groups that the asking vectors are dealt into. Small sets take fewer groups, and very
+# large ones more, so that a group's signatures fit into memory.
+GROUPS = 24
+SMALL_GROUP = 512
+LARGE_GROUP = 100_000
 
 
 def term_vectors(entries: DataFrame) -> DataFrame:
@@ -47,11 +53,14 @@ def term_vectors(entries: DataFrame) -> DataFrame:
 
 
 def _signatures(vectors: DataFrame) -> DataFrame:
-    """vectors with `signature`, a unit vector: frequent terms have a place of their own, others share the rest by hash."""
+    """vectors with a `signature`: frequent terms have a place of their own, others share the rest by hash.
+
+    A signature is a unit vector. Most of its numbers are 0, so only the places and values of the others are kept.
+    """
     top = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().orderBy(F.desc("count"), "term").limit(FREQUENT_TERMS)
     own = {r[0]: i for i, r in enumerate(top.select(F.xxhash64("term")).collect())}
 
-    def signature(hashes: pd.Series, weights: pd.Series) -> pd.Series:
+    def signature(hashes: pd.Series, weights: pd.Series) -> pd.DataFrame:
         rows = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
         terms, values = np.concatenate(hashes.tolist()), np.concatenate(weights.tolist())
         places = FREQUENT_TERMS + terms % (SIGNATURE - FREQUENT_TERMS)
@@ -60,11 +69,23 @@ def _signatures(vectors: DataFrame) -> DataFrame:
             places[terms == term], signs[terms == term] = place, 1.0
         out = np.zeros((len(hashes), SIGNATURE), dtype=np.float32)
         np.add.at(out, (rows, places), values * signs)
-        return pd.Series(list(_unit(out)))
+        out = _unit(out)
+        used = [np.flatnonzero(row) for row in out]
+        return pd.DataFrame({"places": [u.astype(np.int16) for u in used], "values": [row[u] for row, u in zip(out, used)]})
 
-    signature.__annotations__ = {"hashes": pd.Series, "weights": pd.Series, "return": pd.Series}
+    signature.__annotations__ = {"hashes": pd.Series, "weights": pd.Series, "return": pd.DataFrame}
     hashes = F.transform("terms", lambda t: F.xxhash64(t))
-    return vectors.withColumn("signature", F.pandas_udf(signature, "array<float>")(hashes, F.col("weights")))
+    signed = F.pandas_udf(signature, "places array<smallint>, values array<float>")(hashes, F.col("weights"))
+    return vectors.withColumn("signature", signed).select("*", "signature.places", "signature.values").drop("signature")
+
+
+def _whole(rows: pd.DataFrame) -> np.ndarray:
+    """The signatures of rows with all their numbers."""
+    out = np.zeros((len(rows), SIGNATURE), dtype=np.float32)
+    if len(rows):
+        row = np.repeat(np.arange(len(rows)), [len(p) for p in rows["places"]])
+        out[row, np.concatenate(rows["places"].tolist()).astype(np.int64)] = np.concatenate(rows["values"].tolist())
+    return out
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -110,48 +131,82 @@ def learn_lists(signatures: np.ndarray, n: int, k: int, recall: float = RECALL,
     return lists
 
 
-def _best(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-    """Each asking vector's best candidates in one block of a list."""
-    if block.empty or asking.empty:
-        return pd.DataFrame({"id": [], "other": [], "score": []})
-    others = block["id"].to_numpy()
-    scores = np.stack(asking["signature"].to_numpy()) @ np.stack(block["signature"].to_numpy()).T
-    scores[asking["id"].to_numpy()[:, None] == others[None, :]] = -2  # itself comes last
-    n = min(CANDIDATES, len(others))
-    best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-    return pd.DataFrame({"id": np.repeat(asking["id"].to_numpy(), n), "other": others[best].ravel(),
-                         "score": np.take_along_axis(scores, best, axis=1).ravel()})
+class Search:
+    """Vectors that look for neighbours, each in its own lists, with the best candidates found so far."""
+
+    def __init__(self, asking: pd.DataFrame) -> None:
+        self.ids, self.signatures = asking["id"].to_numpy(), _whole(asking)
+        lists = np.stack(asking["lists"].to_numpy())
+        order = np.argsort(lists, axis=None, kind="stable")
+        self.lists, self.rows = lists.ravel()[order], order // lists.shape[1]
+        # One more than needed, as a vector finds itself too.
+        self.scores = np.full((len(asking), CANDIDATES + 1), -2, dtype=np.float32)
+        self.others = np.zeros(self.scores.shape, dtype=np.int64)
+
+    def compare(self, number: int, held: pd.DataFrame) -> None:
+        """Compare some vectors of a list with all those that search it."""
+        first, last = np.searchsorted(self.lists, [number, number + 1])
+        ids, signatures = held["id"].to_numpy(), _whole(held)
+        for start in range(first, last, BLOCK):
+            rows = self.rows[start:min(last, start + BLOCK)]
+            scores = self.signatures[rows] @ signatures.T
+            better = scores.max(axis=1) > self.scores[rows].min(axis=1)
+            rows = rows[better]
+            scores = np.hstack([self.scores[rows], scores[better]])
+            best = np.argpartition(-scores, CANDIDATES, axis=1)[:, :CANDIDATES + 1]
+            kept = np.take_along_axis(self.others[rows], np.minimum(best, CANDIDATES), axis=1)
+            self.others[rows] = np.where(best > CANDIDATES, ids[np.maximum(best - CANDIDATES - 1, 0)], kept)
+            self.scores[rows] = np.take_along_axis(scores, best, axis=1)
+
+    def pairs(self) -> pd.DataFrame:
+        row, place = np.nonzero((self.scores > -2) & (self.others != self.ids[:, None]))
+        return pd.DataFrame({"id": self.ids[row], "other": self.others[row, place]})
+
+
+def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each group's pairs. A group's asking vectors come first, under list -1, and then the lists one after the other."""
+    asking, search, current = [], None, None
+    for batch in batches:
+        for (group, number), rows in batch.groupby(["group", "list"], sort=False):
+            if group != current:
+                if search:
+                    yield search.pairs()
+                asking, search, current = [], None, group
+            if number < 0:
+                asking.append(rows)
+            elif asking:
+                search = search or Search(pd.concat(asking))
+                search.compare(number, rows)
+    if search:
+        yield search.pairs()
 
 
 def _candidates(signed: DataFrame, k: int) -> DataFrame:
-    """(id, other): for each vector the most similar others by signature."""
+    """(id, other): for each vector the most similar others by signature.
+
+    The asking vectors are dealt into groups, and every group reads all lists once. So a
+    vector is sent once to each group, however many lists are searched.
+    """
     n = signed.count()
-    sample = signed.select("signature").orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()["signature"]
     if n < 2:
         return signed.select("id", F.col("id").alias("other")).limit(0)
-    lists = learn_lists(np.stack(sample.to_numpy()), n, k)
+    sample = signed.select("places", "values").orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
+    lists = learn_lists(_whole(sample), n, k)
 
-    def closest(signatures: pd.Series) -> pd.Series:
-        rows = [lists.nearest(np.stack(signatures.iloc[i:i + 1024].to_numpy()), lists.searched) for i in range(0, len(signatures), 1024)]
-        return pd.Series([x for block in rows for x in block.astype(np.int32)])
+    def closest(places: pd.Series, values: pd.Series) -> pd.Series:
+        rows = pd.DataFrame({"places": places, "values": values})
+        near = [lists.nearest(_whole(rows.iloc[i:i + 1024]), lists.searched) for i in range(0, len(rows), 1024)]
+        return pd.Series([x for block in near for x in block.astype(np.int32)])
 
-    closest.__annotations__ = {"signatures": pd.Series, "return": pd.Series}
-    placed = save_table(signed.select("id", "signature", F.pandas_udf(closest, "array<int>")("signature").alias("lists")),
+    closest.__annotations__ = {"places": pd.Series, "values": pd.Series, "return": pd.Series}
+    placed = save_table(signed.withColumn("lists", F.pandas_udf(closest, "array<int>")("places", "values")),
                         run_folder(signed.sparkSession, "vector-lists"))
-    # Long lists are cut into blocks, and so are those who search them; each pair of blocks is compared by itself.
-    held = placed.groupBy(F.get("lists", 0).alias("list")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    sought = placed.select(F.explode("lists").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("askers"))
-    # One row for each list, of which there are at most MAX_LISTS.
-    sizes = F.broadcast(held.join(sought, "list"))
-    own = F.xxhash64("id")
-    blocks = placed.select("id", "signature", F.get("lists", 0).alias("list")).join(sizes, "list").select(
-        "id", "signature", "list", F.pmod(own, "parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.col("askers") - 1)).alias("asker"))
-    asking = placed.select(F.col("id").alias("id"), F.col("signature").alias("signature"), F.explode("lists").alias("list")).join(sizes, "list").select(
-        "id", "signature", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.pmod(own, "askers").cast("int").alias("asker"))
-    keys = ["list", "part", "asker"]
-    found = blocks.groupBy(keys).cogroup(asking.groupBy(keys)).applyInPandas(_best, "id long, other long, score float").where("id <> other")
-    best = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other"))
-    return found.withColumn("place", best).where(F.col("place") <= CANDIDATES).select("id", "other")
+    groups = max(min(GROUPS, -(-n // SMALL_GROUP)), -(-n // LARGE_GROUP))
+    asking = placed.select(F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("group"), F.lit(-1).alias("list"), "id", "places", "values", "lists")
+    held = placed.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.get("lists", 0).alias("list"), "id", "places", "values",
+                         F.lit(None).cast("array<int>").alias("lists"))
+    dealt = asking.union(held).repartitionById(groups, F.col("group")).sortWithinPartitions("group", "list")
+    return dealt.mapInPandas(_search, "id long, other long")
 
 
 def most_similar(vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -167,7 +222,7 @@ def most_similar(vectors: DataFrame, k: int = 5) -> DataFrame:
     first = vectors.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
     groups = first.groupBy("terms", "weights", "norm").agg(F.min("id").cast("long").alias("id"), F.sort_array(F.collect_list("id")).alias("ids"))
     groups = save_table(_signatures(groups), run_folder(spark, "distinct-vectors"))
-    pairs = _candidates(groups.select("id", "signature"), k).union(groups.select("id", "id"))
+    pairs = _candidates(groups.select("id", "places", "values"), k).union(groups.select("id", "id"))
     mine = groups.select("id", "terms", "weights", "norm")
     others = groups.select(F.col("id").alias("other"), "ids", F.map_from_arrays("terms", "weights").alias("weight_of"), F.col("norm").alias("other_norm"))
     dot = F.aggregate(F.arrays_zip("terms", "weights"), F.lit(0.0),

@@ -200,6 +200,27 @@ def test_copies_are_each_others_neighbours(spark):
     assert found[9002] == [(9001, 0.707107)] and 9003 not in found and 9004 not in found
 
 
+def rows_shuffled(plan):
+    """Rows written by all shuffles of an executed plan."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return rows_shuffled(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return rows_shuffled(plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    return (written.get().value() if written.isDefined() else 0) + sum(rows_shuffled(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_vectors_are_not_sent_to_every_list_searched(spark):
+    # Made-up vectors without any groups among them, so that most lists must be searched.
+    draw = np.random.default_rng(1)
+    rows = [(i, f"t{t}", float(w)) for i in range(6000) for t, w in zip(draw.choice(40, 8, replace=False), draw.random(8) + 0.1)]
+    vectors = neighbours.term_vectors(spark.createDataFrame(rows, "id int, term string, weight double")).localCheckpoint()
+    similar = neighbours.most_similar(vectors)
+    assert len(similar.collect()) == 5 * 6000
+    assert rows_shuffled(similar._jdf.queryExecution().executedPlan()) < 50 * 6000
+
+
 @pytest.mark.parametrize("sf", TABLES)
 def test_seeds_fit_as_well_as_the_given_ones(spark, data_root, scratch, sf):
     lines, start, _ = dense_jobs._inputs(spark, f"{data_root}/{sf}")
